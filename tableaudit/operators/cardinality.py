@@ -49,14 +49,15 @@ def canonical_sets(df: DataFrame, column_sets: Iterable[Iterable[str]]) -> list[
     return list(out)
 
 
-def _batches(sets: Sequence[tuple[str, ...]], batch_size: int) -> list[list[int]]:
+def _batches(sets: Sequence[tuple[str, ...]], batch_size: int, reserved: int = 0) -> list[list[int]]:
     """Greedy batches of set indices, each within the grouping-column limit."""
     batches: list[list[int]] = []
     current: list[int] = []
     columns: set[str] = set()
+    limit = MAX_GROUPING_COLUMNS - reserved
     for i, names in enumerate(sets):
         grown = columns | set(names)
-        if current and (len(current) >= batch_size or len(grown) > MAX_GROUPING_COLUMNS):
+        if current and (len(current) >= batch_size or len(grown) > limit):
             batches.append(current)
             current, grown = [], set(names)
         current.append(i)
@@ -66,19 +67,27 @@ def _batches(sets: Sequence[tuple[str, ...]], batch_size: int) -> list[list[int]
     return batches
 
 
-def _single_set(df: DataFrame, names: tuple[str, ...], index: int) -> DataFrame:
+def _all_null(refs: Sequence[Column]) -> Column:
+    cond = refs[0].isNull()
+    for ref in refs[1:]:
+        cond = cond & ref.isNull()
+    return cond
+
+
+def _single_set(df: DataFrame, names: tuple[str, ...], index: int, by: Sequence[str] = ()) -> DataFrame:
     """Counts of one set with a plain ``groupBy``."""
     keys = [col(n) for n in names]
-    grouped = df.groupBy(*keys) if keys else df.groupBy()
+    grouped = df.groupBy(*[col(b) for b in by], *keys) if keys or by else df.groupBy()
     per_group = grouped.agg(
         F.count(F.lit(1)).alias(_ROWS),
-        (F.coalesce(*keys).isNull() if keys else F.lit(False)).alias("__ta_all_null"),
+        (_all_null(keys) if keys else F.lit(False)).alias("__ta_all_null"),
     )
     if not keys:
         # A global aggregate yields a row even for empty input; an empty
         # table has no groups.
         per_group = per_group.where(F.col(_ROWS) > 0)
-    return per_group.agg(
+    outer = per_group.groupBy(*[col(b) for b in by]) if by else per_group
+    return outer.agg(
         F.lit(index).alias(_SET),
         F.count(F.lit(1)).alias("n_groups"),
         F.coalesce(F.sum(_ROWS), F.lit(0)).cast("long").alias("n_rows"),
@@ -88,28 +97,34 @@ def _single_set(df: DataFrame, names: tuple[str, ...], index: int) -> DataFrame:
     )
 
 
-def _grouping_set_batch(df: DataFrame, sets: Sequence[tuple[str, ...]], indices: list[int]) -> DataFrame:
+def _grouping_set_batch(
+    df: DataFrame, sets: Sequence[tuple[str, ...]], indices: list[int], by: Sequence[str] = ()
+) -> DataFrame:
     """Counts of several sets from one ``GROUPING SETS`` aggregation."""
-    batch_cols = unique_names(n for i in indices for n in sets[i])
+    set_cols = unique_names(n for i in indices for n in sets[i])
+    batch_cols = list(by) + set_cols
     width = len(batch_cols)
     gid_to_index = {}
     for i in indices:
-        members = set(sets[i])
+        members = set(sets[i]) | set(by)
         gid = 0
         for pos, name in enumerate(batch_cols):
             if name not in members:
                 gid |= 1 << (width - 1 - pos)
         gid_to_index[gid] = i
     refs = [col(n) for n in batch_cols]
-    per_group = df.groupingSets([[col(n) for n in sets[i]] for i in indices], *refs).agg(
+    grouping = [[col(n) for n in list(by) + list(sets[i])] for i in indices]
+    per_group = df.groupingSets(grouping, *refs).agg(
         F.grouping_id().alias(_GID),
         F.count(F.lit(1)).alias(_ROWS),
     )
     # Columns outside a set are NULL in its rows, so "every batch column is
     # NULL" means "every column of the set is NULL".
-    all_null = F.coalesce(*refs).isNull() if refs else F.lit(True)
+    set_refs = [col(n) for n in set_cols]
+    all_null = _all_null(set_refs) if set_refs else F.lit(True)
     index_of = F.create_map(*[x for g, i in gid_to_index.items() for x in (F.lit(g), F.lit(i))])
-    return per_group.groupBy(F.element_at(index_of, F.col(_GID)).alias(_SET)).agg(
+    keys = [col(b) for b in by] + [F.element_at(index_of, F.col(_GID)).alias(_SET)]
+    return per_group.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_groups"),
         F.sum(_ROWS).cast("long").alias("n_rows"),
         F.coalesce(F.sum(F.when(all_null, F.col(_ROWS))), F.lit(0)).cast("long").alias("n_all_null"),
@@ -120,36 +135,41 @@ def group_count_table(
     df: DataFrame,
     column_sets: Iterable[Iterable[str]],
     batch_size: int = DEFAULT_BATCH_SIZE,
+    by: Sequence[str] = (),
 ) -> tuple[DataFrame, list[tuple[str, ...]]]:
-    """Exact ``D(X)`` for every set ``X``.
+    """Exact ``D(X)`` for every set ``X``, optionally within each group of ``by``.
 
     Returns ``(counts, sets)``: ``sets`` are the canonical, deduplicated sets,
     and ``counts`` has one row per set that has at least one row of input,
     with columns ``set_index`` (position in ``sets``), ``n_groups``,
     ``n_rows`` (the input row count, the same for every set) and
     ``n_all_null`` (rows whose set columns are all NULL). An empty input gives
-    no rows; callers default the missing counts to 0.
+    no rows; callers default the missing counts to 0. With ``by``, the
+    counts are per group of ``by`` values and carry the ``by`` columns.
     """
-    sets = canonical_sets(df, column_sets)
-    needed = unique_names(n for s in sets for n in s)
+    by = unique_names(by)
+    require_columns(df, by)
+    sets = canonical_sets(df, ([n for n in s if n not in by] for s in column_sets))
+    needed = unique_names(list(by) + [n for s in sets for n in s])
     base = df.select(*[col(n) for n in needed])
     parts = []
-    for indices in _batches(sets, max(1, batch_size)):
+    for indices in _batches(sets, max(1, batch_size), len(by)):
         if len(indices) == 1:
-            parts.append(_single_set(base, sets[indices[0]], indices[0]))
+            parts.append(_single_set(base, sets[indices[0]], indices[0], by))
         else:
-            parts.append(_grouping_set_batch(base, sets, indices))
+            parts.append(_grouping_set_batch(base, sets, indices, by))
     counts = parts[0]
     for part in parts[1:]:
         counts = counts.unionByName(part)
-    return counts.select(F.col(_SET).cast("int").alias(_SET), "n_groups", "n_rows", "n_all_null"), sets
+    keep = [col(b) for b in by] + [F.col(_SET).cast("int").alias(_SET), "n_groups", "n_rows", "n_all_null"]
+    return counts.select(*keep), sets
 
 
-def count_row(counts: DataFrame, n_sets: int) -> DataFrame:
+def count_row(counts: DataFrame, n_sets: int, by: Sequence[str] = ()) -> DataFrame:
     """Fold the per-set counts into one row: ``n`` and ``d0 .. d{n_sets-1}``.
 
     A global aggregate always yields one row, so an empty table still gives
-    ``n = 0`` and zero group counts.
+    ``n = 0`` and zero group counts. With ``by``, one row per group.
     """
     aggs: list[Column] = [F.coalesce(F.max("n_rows"), F.lit(0)).cast("long").alias("n")]
     for i in range(n_sets):
@@ -159,6 +179,8 @@ def count_row(counts: DataFrame, n_sets: int) -> DataFrame:
         aggs.append(
             F.coalesce(F.max(F.when(F.col(_SET) == i, F.col("n_all_null"))), F.lit(0)).cast("long").alias(f"z{i}")
         )
+    if by:
+        return counts.groupBy(*[col(b) for b in by]).agg(*aggs)
     return counts.agg(*aggs)
 
 
