@@ -52,3 +52,8 @@ def in_table_order(df: DataFrame, names: Iterable[str]) -> list[str]:
 
 def joined(names: Sequence[str], sep: str = ",") -> str:
     return sep.join(names)
+
+
+def sql_string(text: str) -> str:
+    """A SQL string literal of ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -23,7 +23,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableaudit.functions.columns import col, require_columns, unique_names
+from tableaudit.functions.columns import col, quote, require_columns, unique_names
 
 MAX_GROUPING_COLUMNS = 64
 DEFAULT_BATCH_SIZE = 16
@@ -112,18 +112,18 @@ def _grouping_set_batch(
             if name not in members:
                 gid |= 1 << (width - 1 - pos)
         gid_to_index[gid] = i
-    refs = [col(n) for n in batch_cols]
-    grouping = [[col(n) for n in list(by) + list(sets[i])] for i in indices]
+    ref = {n: col(n) for n in batch_cols}
+    refs = [ref[n] for n in batch_cols]
+    grouping = [[ref[n] for n in list(by) + list(sets[i])] for i in indices]
     per_group = df.groupingSets(grouping, *refs).agg(
         F.grouping_id().alias(_GID),
         F.count(F.lit(1)).alias(_ROWS),
     )
     # Columns outside a set are NULL in its rows, so "every batch column is
     # NULL" means "every column of the set is NULL".
-    set_refs = [col(n) for n in set_cols]
-    all_null = _all_null(set_refs) if set_refs else F.lit(True)
-    index_of = F.create_map(*[x for g, i in gid_to_index.items() for x in (F.lit(g), F.lit(i))])
-    keys = [col(b) for b in by] + [F.element_at(index_of, F.col(_GID)).alias(_SET)]
+    all_null = F.expr(" AND ".join(f"{quote(n)} IS NULL" for n in set_cols) or "true")
+    index_of = "map(" + ", ".join(f"{g}, {i}" for g, i in gid_to_index.items()) + f")[{_GID}]"
+    keys = [col(b) for b in by] + [F.expr(index_of).alias(_SET)]
     return per_group.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_groups"),
         F.sum(_ROWS).cast("long").alias("n_rows"),
@@ -166,22 +166,21 @@ def group_count_table(
 
 
 def count_row(counts: DataFrame, n_sets: int, by: Sequence[str] = ()) -> DataFrame:
-    """Fold the per-set counts into one row: ``n`` and ``d0 .. d{n_sets-1}``.
+    """Fold the per-set counts into one row: ``n``, ``d0 .. d{n_sets-1}`` and ``z0 ..``.
 
     A global aggregate always yields one row, so an empty table still gives
-    ``n = 0`` and zero group counts. With ``by``, one row per group.
+    ``n = 0`` and zero group counts. With ``by``, one row per group. The
+    aggregates are SQL text, so a wide fold costs one call, not one per set.
     """
-    aggs: list[Column] = [F.coalesce(F.max("n_rows"), F.lit(0)).cast("long").alias("n")]
+    aggs = ["CAST(coalesce(max(n_rows), 0) AS BIGINT) AS n"]
     for i in range(n_sets):
-        aggs.append(
-            F.coalesce(F.max(F.when(F.col(_SET) == i, F.col("n_groups"))), F.lit(0)).cast("long").alias(f"d{i}")
-        )
-        aggs.append(
-            F.coalesce(F.max(F.when(F.col(_SET) == i, F.col("n_all_null"))), F.lit(0)).cast("long").alias(f"z{i}")
-        )
+        for value, name in (("n_groups", "d"), ("n_all_null", "z")):
+            aggs.append(
+                f"CAST(coalesce(max(CASE WHEN {_SET} = {i} THEN {value} END), 0) AS BIGINT) AS {name}{i}"
+            )
     if by:
-        return counts.groupBy(*[col(b) for b in by]).agg(*aggs)
-    return counts.agg(*aggs)
+        return counts.groupBy(*[col(b) for b in by]).agg(*[F.expr(a) for a in aggs])
+    return counts.selectExpr(*aggs)
 
 
 def group_counts(

@@ -31,8 +31,8 @@ def grouped_audit(
     index = {frozenset(s): i for i, s in enumerate(sets)}
     rows = count_row(counts, len(sets), by=by)
 
-    def d(names: frozenset) -> Column:
-        return F.col(f"d{index[frozenset(names)]}")
+    def d(names: frozenset) -> str:
+        return f"d{index[frozenset(names)]}"
 
-    verdict = verdict_columns(case, d, F.col("n"))
+    verdict = verdict_columns(case, d, "n")
     return rows.select(*[col(b) for b in by], *[verdict[c].alias(c) for c in VERDICT_COLUMNS + DEPENDENCY_COLUMNS])

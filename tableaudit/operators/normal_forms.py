@@ -30,7 +30,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableaudit.functions.columns import require_columns, unique_names
+from tableaudit.functions.columns import quote, require_columns, sql_string, unique_names
 from tableaudit.operators.cardinality import DEFAULT_BATCH_SIZE, count_row, group_count_table
 
 VERDICT_COLUMNS = ["n_rows", "pk_valid", "nf1", "nf2", "nf3", "bcnf", "highest_form"]
@@ -93,59 +93,49 @@ def required_sets(case: AuditCase) -> list[frozenset]:
     return key_sets(case) + first_form_sets(case) + dependency_sets(case)
 
 
-def _joined_when(items: Sequence[tuple[str, Column]]) -> Column:
-    """The labels whose condition holds, sorted by binary string order, ';'-joined."""
+def _joined_when(items: Sequence[tuple[str, str]]) -> str:
+    """SQL: the labels whose condition holds, sorted by binary string order, ';'-joined."""
     if not items:
-        return F.lit("")
+        return "''"
     ordered = sorted(dict(items).items())
-    return F.concat_ws(";", *[F.when(cond, F.lit(label)) for label, cond in ordered])
+    return "concat_ws(';', " + ", ".join(f"CASE WHEN {cond} THEN {sql_string(label)} END" for label, cond in ordered) + ")"
 
 
-def verdict_columns(case: AuditCase, d: Callable[[frozenset], Column], n: Column) -> dict[str, Column]:
-    """Verdict expressions for ``case`` given ``D(X)`` as ``d(X)`` and ``N`` as ``n``."""
+def _any(conds: Sequence[str]) -> str:
+    return "(" + " OR ".join(conds) + ")" if conds else "false"
+
+
+def verdict_sql(case: AuditCase, d: Callable[[frozenset], str], n: str) -> dict[str, str]:
+    """Verdict expressions as SQL text, given ``D(X)`` as the column named ``d(X)`` and ``N`` as ``n``."""
     keys, cols = unique_names(case.key), unique_names(case.columns)
     composite = len(case.key) > 1
-    small = n <= 1
+    small = f"({n} <= 1)"
+
+    def D(names) -> str:
+        return quote(d(frozenset(names)))
 
-    pk_core = d(frozenset(case.key)) == n
+    pk_core = [f"{D(case.key)} = {n}"]
     if composite:
-        for k in keys:
-            pk_core = pk_core & (d(frozenset([k])) != n)
-    pk_valid = small | pk_core
-    nf1 = small | (d(frozenset(case.key + case.columns)) == n)
+        pk_core += [f"{D([k])} <> {n}" for k in keys]
+    pk_valid = f"({small} OR ({' AND '.join(pk_core)}))"
+    nf1 = f"({small} OR {D(case.key + case.columns)} = {n})"
 
     partial = []
     if composite:
-        partial = [(f"{k}->{c}", d(frozenset([k])) == d(frozenset([k, c]))) for k, c in product(keys, cols)]
-    has_partial = F.lit(False)
-    for _, cond in partial:
-        has_partial = has_partial | cond
-    nf2 = small | (pk_valid & nf1 & ~has_partial)
+        partial = [(f"{k}->{c}", f"{D([k])} = {D([k, c])}") for k, c in product(keys, cols)]
+    nf2 = f"({small} OR ({pk_valid} AND {nf1} AND NOT {_any([c for _, c in partial])}))"
 
     determinants = []
     if len(case.columns) > 1:
-        whole = d(frozenset(cols))
-        determinants = [(f"{c}->*", d(frozenset([c])) == whole) for c in cols]
-    has_determinant = F.lit(False)
-    for _, cond in determinants:
-        has_determinant = has_determinant | cond
-    nf3 = small | (nf2 & ~has_determinant)
-
-    violations = [
-        (f"{c}->{k}", d(frozenset([c])) == d(frozenset([c, k])))
-        for c in cols
-        if c not in case.key
-        for k in keys
-    ]
-    has_violation = F.lit(False)
-    for _, cond in violations:
-        has_violation = has_violation | cond
-    bcnf = small | (nf3 & ~has_violation)
-
-    highest = (
-        F.when(bcnf, "BCNF").when(nf3, "3NF").when(nf2, "2NF").when(nf1, "1NF").otherwise("NONE")
-    )
-    large = ~small
+        whole = D(cols)
+        determinants = [(f"{c}->*", f"{D([c])} = {whole}") for c in cols]
+    nf3 = f"({small} OR ({nf2} AND NOT {_any([c for _, c in determinants])}))"
+
+    violations = [(f"{c}->{k}", f"{D([c])} = {D([c, k])}") for c in cols if c not in case.key for k in keys]
+    bcnf = f"({small} OR ({nf3} AND NOT {_any([c for _, c in violations])}))"
+
+    highest = f"CASE WHEN {bcnf} THEN 'BCNF' WHEN {nf3} THEN '3NF' WHEN {nf2} THEN '2NF' WHEN {nf1} THEN '1NF' ELSE 'NONE' END"
+    large = f"NOT {small}"
     return {
         "n_rows": n,
         "pk_valid": pk_valid,
@@ -154,16 +144,25 @@ def verdict_columns(case: AuditCase, d: Callable[[frozenset], Column], n: Column
         "nf3": nf3,
         "bcnf": bcnf,
         "highest_form": highest,
-        "partial_dependencies": F.when(
-            large & F.lit(composite) & pk_valid & nf1, _joined_when(partial)
-        ).otherwise(F.lit("")),
-        "transitive_dependencies": F.when(
-            large & nf2 & F.lit(len(case.columns) > 1), _joined_when(determinants)
-        ).otherwise(F.lit("")),
-        "bcnf_dependencies": F.when(large & nf3, _joined_when(violations)).otherwise(F.lit("")),
+        "partial_dependencies": (
+            f"CASE WHEN {large} AND {pk_valid} AND {nf1} THEN {_joined_when(partial)} ELSE '' END"
+            if composite
+            else "''"
+        ),
+        "transitive_dependencies": (
+            f"CASE WHEN {large} AND {nf2} THEN {_joined_when(determinants)} ELSE '' END"
+            if len(case.columns) > 1
+            else "''"
+        ),
+        "bcnf_dependencies": f"CASE WHEN {large} AND {nf3} THEN {_joined_when(violations)} ELSE '' END",
     }
 
 
+def verdict_columns(case: AuditCase, d: Callable[[frozenset], str], n: str) -> dict[str, Column]:
+    """:func:`verdict_sql` as Columns."""
+    return {name: F.expr(text) for name, text in verdict_sql(case, d, n).items()}
+
+
 def audit_cases(
     df: DataFrame,
     cases: Sequence[AuditCase],
@@ -183,21 +182,25 @@ def audit_cases(
     counts, sets = group_count_table(df, [sorted(s) for s in wanted], batch_size)
     index = {frozenset(s): i for i, s in enumerate(sets)}
     row = count_row(counts, len(sets))
-    n = F.col("n")
 
-    def d(names: frozenset) -> Column:
-        return F.col(f"d{index[frozenset(names)]}")
+    def d(names: frozenset) -> str:
+        return f"d{index[frozenset(names)]}"
 
     structs = []
     for case in cases:
-        verdict = verdict_columns(case, d, n)
+        verdict = verdict_sql(case, d, "n")
         fields = [
-            F.lit(case.case_id).cast("string").alias("case_id"),
-            F.lit(case.table_name).cast("string").alias("table_name"),
+            f"'case_id', CAST({_literal(case.case_id)} AS STRING)",
+            f"'table_name', CAST({_literal(case.table_name)} AS STRING)",
         ]
-        fields += [verdict[c].alias(c) for c in VERDICT_COLUMNS + DEPENDENCY_COLUMNS]
-        structs.append(F.struct(*fields))
-    return row.select(F.inline(F.array(*structs)))
+        fields += [f"{sql_string(c)}, {verdict[c]}" for c in VERDICT_COLUMNS + DEPENDENCY_COLUMNS]
+        structs.append("named_struct(" + ", ".join(fields) + ")")
+    # One SQL expression for every case: a long case list costs one call.
+    return row.selectExpr(f"inline(array({', '.join(structs)}))")
+
+
+def _literal(value: str | None) -> str:
+    return "NULL" if value is None else sql_string(value)
 
 
 def audit_table_cases(
