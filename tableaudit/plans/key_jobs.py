@@ -142,3 +142,61 @@ def project_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_table(spark, data_dir, R.ENROLLMENT)
     names = unique_names(list(R.ENROLLMENT_KEY) + ["grade", "term", "student_name"])
     return df.select(*[col(n) for n in names])
+
+
+# Reference SQL of the jobs above, over views named after the tables. Tests
+# run it on an independent engine and compare the rows.
+
+DUPLICATE_KEY_GROUPS_SQL = """
+SELECT student_id, course_code, term, COUNT(*) AS n_rows
+FROM enrollment
+GROUP BY student_id, course_code, term
+HAVING COUNT(*) > 1
+"""
+
+ENROLLMENT_COLUMNS_SQL = (
+    "enroll_id, student_id, student_name, student_email, major, course_code, course_title, credits, "
+    "dept_code, dept_name, term, section, instructor_id, instructor_name, grade, enrolled_at, notes"
+)
+
+DUPLICATE_ROWS_SQL = f"""
+SELECT {ENROLLMENT_COLUMNS_SQL}, COUNT(*) AS n_copies
+FROM enrollment
+GROUP BY {ENROLLMENT_COLUMNS_SQL}
+HAVING COUNT(*) > 1
+"""
+
+GROUP_SIZE_HISTOGRAM_SQL = """
+SELECT group_size, COUNT(*) AS n_groups
+FROM (SELECT COUNT(*) AS group_size FROM enrollment GROUP BY student_id, course_code, term) g
+GROUP BY group_size
+"""
+
+TOP_DUPLICATE_KEYS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY n_rows DESC, enroll_id) AS INTEGER) AS rank, enroll_id, n_rows
+FROM (SELECT enroll_id, COUNT(*) AS n_rows FROM enrollment GROUP BY enroll_id HAVING COUNT(*) >= 2) c
+ORDER BY n_rows DESC, enroll_id
+LIMIT 20
+"""
+
+HOT_KEY_REPORT_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY n_rows DESC, course_code) AS INTEGER) AS rank, course_code, n_rows,
+       CAST(n_rows AS DOUBLE) / (SELECT COUNT(*) FROM enrollment) AS share
+FROM (SELECT course_code, COUNT(*) AS n_rows FROM enrollment GROUP BY course_code) c
+ORDER BY n_rows DESC, course_code
+LIMIT 10
+"""
+
+ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS n_rows FROM {t}" for t in R.REGISTRAR_TABLES
+)
+
+
+def _unique_sql(table: str, columns: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{columns}' AS key_name, NOT EXISTS "
+        f"(SELECT 1 FROM {table} GROUP BY {columns} HAVING COUNT(*) > 1) AS is_unique"
+    )
+
+
+KEY_UNIQUENESS_FLAGS_SQL = " UNION ALL ".join(_unique_sql(t, ",".join(k)) for t, k in CANDIDATE_KEYS)
