@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tableaudit.functions.columns import col, unique_names
+from tableaudit.functions.columns import unique_names
 from tableaudit.operators.cardinality import DEFAULT_BATCH_SIZE, count_row, group_count_table
-from tableaudit.operators.normal_forms import DEPENDENCY_COLUMNS, VERDICT_COLUMNS, AuditCase, required_sets, verdict_columns
+from tableaudit.operators.normal_forms import DEPENDENCY_COLUMNS, VERDICT_COLUMNS, AuditCase, required_sets, select_verdicts
 
 
 def grouped_audit(
@@ -34,5 +33,4 @@ def grouped_audit(
     def d(names: frozenset) -> str:
         return f"d{index[frozenset(names)]}"
 
-    verdict = verdict_columns(case, d, "n")
-    return rows.select(*[col(b) for b in by], *[verdict[c].alias(c) for c in VERDICT_COLUMNS + DEPENDENCY_COLUMNS])
+    return select_verdicts(rows, case, d, "n", keep=by, names=VERDICT_COLUMNS + DEPENDENCY_COLUMNS)

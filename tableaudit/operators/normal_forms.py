@@ -105,8 +105,15 @@ def _any(conds: Sequence[str]) -> str:
     return "(" + " OR ".join(conds) + ")" if conds else "false"
 
 
-def verdict_sql(case: AuditCase, d: Callable[[frozenset], str], n: str) -> dict[str, str]:
-    """Verdict expressions as SQL text, given ``D(X)`` as the column named ``d(X)`` and ``N`` as ``n``."""
+def verdict_facts_sql(case: AuditCase, d: Callable[[frozenset], str], n: str) -> dict[str, str]:
+    """The flat facts every verdict is made of, as SQL text over one row of counts.
+
+    ``D(X)`` is the column named ``d(X)`` and ``N`` is ``n``. The facts are
+    ``pk_valid``, ``nf1`` and the three dependency lists (the labels whose
+    probe succeeds, sorted by binary string order, ';'-joined). Each is short
+    and independent of the others; :func:`verdict_sql_from_facts` combines
+    them, so no verdict's text is ever nested inside another's.
+    """
     keys, cols = unique_names(case.key), unique_names(case.columns)
     composite = len(case.key) > 1
     small = f"({n} <= 1)"
@@ -117,50 +124,69 @@ def verdict_sql(case: AuditCase, d: Callable[[frozenset], str], n: str) -> dict[
     pk_core = [f"{D(case.key)} = {n}"]
     if composite:
         pk_core += [f"{D([k])} <> {n}" for k in keys]
-    pk_valid = f"({small} OR ({' AND '.join(pk_core)}))"
-    nf1 = f"({small} OR {D(case.key + case.columns)} = {n})"
-
     partial = []
     if composite:
         partial = [(f"{k}->{c}", f"{D([k])} = {D([k, c])}") for k, c in product(keys, cols)]
-    nf2 = f"({small} OR ({pk_valid} AND {nf1} AND NOT {_any([c for _, c in partial])}))"
-
     determinants = []
     if len(case.columns) > 1:
         whole = D(cols)
         determinants = [(f"{c}->*", f"{D([c])} = {whole}") for c in cols]
-    nf3 = f"({small} OR ({nf2} AND NOT {_any([c for _, c in determinants])}))"
-
     violations = [(f"{c}->{k}", f"{D([c])} = {D([c, k])}") for c in cols if c not in case.key for k in keys]
-    bcnf = f"({small} OR ({nf3} AND NOT {_any([c for _, c in violations])}))"
+    return {
+        "pk_valid": f"({small} OR ({' AND '.join(pk_core)}))",
+        "nf1": f"({small} OR {D(case.key + case.columns)} = {n})",
+        "partial": _joined_when(partial),
+        "determinants": _joined_when(determinants),
+        "violations": _joined_when(violations),
+    }
 
-    highest = f"CASE WHEN {bcnf} THEN 'BCNF' WHEN {nf3} THEN '3NF' WHEN {nf2} THEN '2NF' WHEN {nf1} THEN '1NF' ELSE 'NONE' END"
+
+def verdict_sql_from_facts(fact: Callable[[str], str], n: str) -> dict[str, str]:
+    """Verdict expressions as SQL text over the facts, named ``fact(name)``, and ``N`` as ``n``."""
+    small = f"({n} <= 1)"
     large = f"NOT {small}"
+    pk, nf1 = quote(fact("pk_valid")), quote(fact("nf1"))
+    lists = {name: quote(fact(name)) for name in ("partial", "determinants", "violations")}
+    no_partial, no_determinant, no_violation = (f"({lists[name]} = '')" for name in lists)
+    nf2 = f"({small} OR ({pk} AND {nf1} AND {no_partial}))"
+    nf3 = f"({small} OR ({pk} AND {nf1} AND {no_partial} AND {no_determinant}))"
+    bcnf = f"({small} OR ({pk} AND {nf1} AND {no_partial} AND {no_determinant} AND {no_violation}))"
+    highest = f"CASE WHEN {bcnf} THEN 'BCNF' WHEN {nf3} THEN '3NF' WHEN {nf2} THEN '2NF' WHEN {nf1} THEN '1NF' ELSE 'NONE' END"
     return {
         "n_rows": n,
-        "pk_valid": pk_valid,
+        "pk_valid": pk,
         "nf1": nf1,
         "nf2": nf2,
         "nf3": nf3,
         "bcnf": bcnf,
         "highest_form": highest,
-        "partial_dependencies": (
-            f"CASE WHEN {large} AND {pk_valid} AND {nf1} THEN {_joined_when(partial)} ELSE '' END"
-            if composite
-            else "''"
-        ),
-        "transitive_dependencies": (
-            f"CASE WHEN {large} AND {nf2} THEN {_joined_when(determinants)} ELSE '' END"
-            if len(case.columns) > 1
-            else "''"
-        ),
-        "bcnf_dependencies": f"CASE WHEN {large} AND {nf3} THEN {_joined_when(violations)} ELSE '' END",
+        "partial_dependencies": f"CASE WHEN {large} AND {pk} AND {nf1} THEN {lists['partial']} ELSE '' END",
+        "transitive_dependencies": f"CASE WHEN {large} AND {nf2} THEN {lists['determinants']} ELSE '' END",
+        "bcnf_dependencies": f"CASE WHEN {large} AND {nf3} THEN {lists['violations']} ELSE '' END",
     }
 
 
-def verdict_columns(case: AuditCase, d: Callable[[frozenset], str], n: str) -> dict[str, Column]:
-    """:func:`verdict_sql` as Columns."""
-    return {name: F.expr(text) for name, text in verdict_sql(case, d, n).items()}
+_FACT = "__ta_fact_"
+
+
+def select_verdicts(
+    row: DataFrame,
+    case: AuditCase,
+    d: Callable[[frozenset], str],
+    n: str,
+    keep: Sequence[str] = (),
+    names: Sequence[str] = tuple(VERDICT_COLUMNS),
+) -> DataFrame:
+    """The columns ``keep`` and the verdict columns ``names`` of ``case``, per row of counts.
+
+    Two projections: the facts, then the verdicts over them, which keeps each
+    generated expression small however many columns the case declares.
+    """
+    facts = verdict_facts_sql(case, d, n)
+    staged = row.selectExpr(*[quote(k) for k in keep], *([quote(n)] if n not in keep else []),
+                            *[f"{text} AS {_FACT}{name}" for name, text in facts.items()])
+    verdict = verdict_sql_from_facts(lambda name: _FACT + name, quote(n))
+    return staged.selectExpr(*[quote(k) for k in keep], *[f"{verdict[c]} AS {c}" for c in names])
 
 
 def audit_cases(
@@ -186,17 +212,20 @@ def audit_cases(
     def d(names: frozenset) -> str:
         return f"d{index[frozenset(names)]}"
 
+    facts = ["n"]
     structs = []
-    for case in cases:
-        verdict = verdict_sql(case, d, "n")
+    for j, case in enumerate(cases):
+        prefix = f"{_FACT}{j}_"
+        facts += [f"{text} AS {prefix}{name}" for name, text in verdict_facts_sql(case, d, "n").items()]
+        verdict = verdict_sql_from_facts(lambda name, prefix=prefix: prefix + name, "n")
         fields = [
             f"'case_id', CAST({_literal(case.case_id)} AS STRING)",
             f"'table_name', CAST({_literal(case.table_name)} AS STRING)",
         ]
         fields += [f"{sql_string(c)}, {verdict[c]}" for c in VERDICT_COLUMNS + DEPENDENCY_COLUMNS]
         structs.append("named_struct(" + ", ".join(fields) + ")")
-    # One SQL expression for every case: a long case list costs one call.
-    return row.selectExpr(f"inline(array({', '.join(structs)}))")
+    # One SQL expression per stage for every case: a long case list costs two calls.
+    return row.selectExpr(*facts).selectExpr(f"inline(array({', '.join(structs)}))")
 
 
 def _literal(value: str | None) -> str:
