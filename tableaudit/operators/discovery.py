@@ -24,7 +24,9 @@ from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tableaudit.functions.columns import col, require_columns, unique_names
 from tableaudit.operators.cardinality import DEFAULT_BATCH_SIZE, group_count_table
 
 
@@ -310,6 +312,66 @@ def synthesize_3nf(counter: LatticeCounter, fds: Sequence[Dependency], keys: Seq
     return kept
 
 
+@dataclass(frozen=True)
+class GroupedKey:
+    columns: tuple[str, ...]
+    n_groups: int
+    unique_overall: bool
+
+
+def keys_within_groups(
+    df: DataFrame, by: Sequence[str], max_size: int = 2, batch_size: int = DEFAULT_BATCH_SIZE
+) -> list[GroupedKey]:
+    """Every minimal set of at most ``max_size`` columns outside ``by`` that
+    identifies the distinct rows inside every group of ``by`` values.
+
+    A set holds in a group when no two distinct rows of the group agree on it
+    (NULL equal to NULL): its count in the group equals the group's count of
+    distinct rows. Each level is one job: the sets and the set of all
+    columns are counted per group in one batched plan, each group's counts
+    are compared with its own total on the executors, and only one row per set
+    (groups where it holds, groups in all) reaches the driver. Supersets of a
+    set that holds are not counted. ``unique_overall`` tells whether the set
+    also identifies the distinct rows of the whole table, groups ignored.
+    """
+    by = unique_names(by)
+    if not by:
+        raise ValueError("keys within groups need group columns; use candidate_keys for the whole table")
+    require_columns(df, by)
+    cols = [c for c in df.columns if c not in by]
+    everything = frozenset(cols)
+    found: list[frozenset] = []
+    n_groups = 0
+    for size in range(1, max_size + 1):
+        level = [frozenset(c) for c in combinations(cols, size) if not any(k <= frozenset(c) for k in found)]
+        if not level:
+            break
+        counts, canon = group_count_table(df, [sorted(s) for s in level] + [cols], batch_size, by=by)
+        index = {frozenset(names): i for i, names in enumerate(canon)}
+        totals = counts.where(F.col("set_index") == index[everything]).select(
+            *[col(b).alias(f"__ta_by{i}") for i, b in enumerate(by)], F.col("n_groups").alias("__ta_total")
+        )
+        same_group = [col(b).eqNullSafe(F.col(f"__ta_by{i}")) for i, b in enumerate(by)]
+        joined = counts.join(totals, on=same_group, how="inner")
+        per_set = joined.groupBy("set_index").agg(
+            F.count(F.lit(1)).alias("n_groups"),
+            F.sum(F.when(F.col("n_groups") == F.col("__ta_total"), 1).otherwise(0)).alias("n_holding"),
+        )
+        result = {r["set_index"]: (int(r["n_groups"]), int(r["n_holding"])) for r in per_set.collect()}
+        n_groups = result.get(index[everything], (0, 0))[0]
+        for s in level:
+            groups, holding = result.get(index[s], (0, 0))
+            if groups == holding:
+                found.append(s)
+    if not found:
+        return []
+    counter = LatticeCounter(df, batch_size)
+    counter.count(found + [df.columns])
+    return [
+        GroupedKey(tuple(counter.ordered(k)), n_groups, counter.d(k) == counter.n_distinct_rows) for k in found
+    ]
+
+
 def verdict_frame(spark, table_name: str, v: TextbookVerdict) -> DataFrame:
     """The verdict as a one-row DataFrame."""
     row = (
@@ -341,10 +403,12 @@ def relation_counts(counter: LatticeCounter, relations: Sequence[Relation]) -> l
 
 __all__ = [
     "Dependency",
+    "GroupedKey",
     "LatticeCounter",
     "Relation",
     "candidate_keys",
     "closure",
+    "keys_within_groups",
     "minimal_dependencies",
     "relation_counts",
     "synthesize_3nf",

@@ -17,6 +17,20 @@ def candidate_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(",".join(k), len(k)) for k in keys], "key_columns string, size int")
 
 
+def key_discovery_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimal sets of at most two columns that identify enrollment's distinct rows
+    within every term, to see whether a key that fails overall holds per term.
+
+    ``n_terms`` is the number of terms; ``unique_overall`` tells whether the
+    set also identifies the rows across terms.
+    """
+    keys = D.keys_within_groups(read_table(spark, data_dir, R.ENROLLMENT), ["term"], max_size=2)
+    return spark.createDataFrame(
+        [(",".join(k.columns), len(k.columns), k.n_groups, k.unique_overall) for k in keys],
+        "key_columns string, size int, n_terms bigint, unique_overall boolean",
+    )
+
+
 def minimal_fd_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """All minimal dependencies of tutoring with determinants of at most two columns."""
     counter = D.LatticeCounter(read_table(spark, data_dir, R.TUTORING))

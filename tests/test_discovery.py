@@ -105,3 +105,34 @@ def test_textbook_forms_are_nested(spark):
     for rows in TABLES.values():
         v = D.textbook_normal_form(spark.createDataFrame(rows, SCHEMA))
         assert (not v.bcnf or v.nf3) and (not v.nf3 or v.nf2)
+
+
+def brute_keys_within(rows, by, max_size=2):
+    """Minimal sets outside ``by`` unique among the distinct rows of every ``by`` group."""
+    b = COLUMNS.index(by)
+    others = [c for c in COLUMNS if c != by]
+    groups = {}
+    for r in set(rows):
+        groups.setdefault(r[b], []).append(r)
+    keys = []
+    for size in range(1, max_size + 1):
+        for combo in combinations(others, size):
+            if any(set(k) <= set(combo) for k in keys):
+                continue
+            if all(len(_distinct(g, combo)) == len(g) for g in groups.values()):
+                keys.append(combo)
+    total = len(set(rows))
+    return sorted((k, len(groups), len(_distinct(rows, k)) == total) for k in keys)
+
+
+@pytest.mark.parametrize("name", sorted(TABLES))
+@pytest.mark.parametrize("by", ["a", "b", "e"])
+def test_keys_within_groups_match_brute_force(spark, name, by):
+    rows = TABLES[name]
+    got = D.keys_within_groups(spark.createDataFrame(rows, SCHEMA), [by], max_size=2)
+    assert sorted((k.columns, k.n_groups, k.unique_overall) for k in got) == brute_keys_within(rows, by)
+
+
+def test_keys_within_groups_need_group_columns(spark):
+    with pytest.raises(ValueError):
+        D.keys_within_groups(spark.createDataFrame(TABLES["mixed"], SCHEMA), [])
