@@ -23,7 +23,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableaudit.functions.columns import col, require_columns, unique_names
@@ -329,7 +329,8 @@ def keys_within_groups(
     (NULL equal to NULL): its count in the group equals the group's count of
     distinct rows. Each level is one job: the sets and the set of all
     columns are counted per group in one batched plan, each group's counts
-    are compared with its own total on the executors, and only one row per set
+    are compared with its own total on the executors (a window over the
+    group columns, no join), and only one row per set
     (groups where it holds, groups in all) reaches the driver. Supersets of a
     set that holds are not counted. ``unique_overall`` tells whether the set
     also identifies the distinct rows of the whole table, groups ignored.
@@ -348,12 +349,12 @@ def keys_within_groups(
             break
         counts, canon = group_count_table(df, [sorted(s) for s in level] + [cols], batch_size, by=by)
         index = {frozenset(names): i for i, names in enumerate(canon)}
-        totals = counts.where(F.col("set_index") == index[everything]).select(
-            *[col(b).alias(f"__ta_by{i}") for i, b in enumerate(by)], F.col("n_groups").alias("__ta_total")
-        )
-        same_group = [col(b).eqNullSafe(F.col(f"__ta_by{i}")) for i, b in enumerate(by)]
-        joined = counts.join(totals, on=same_group, how="inner")
-        per_set = joined.groupBy("set_index").agg(
+        # Each group's total sits beside its counts: a window over the group
+        # columns holds one row per set, so a hot group stays small.
+        group = Window.partitionBy(*[col(b) for b in by])
+        total = F.max(F.when(F.col("set_index") == index[everything], F.col("n_groups"))).over(group)
+        with_total = counts.withColumn("__ta_total", total)
+        per_set = with_total.groupBy("set_index").agg(
             F.count(F.lit(1)).alias("n_groups"),
             F.sum(F.when(F.col("n_groups") == F.col("__ta_total"), 1).otherwise(0)).alias("n_holding"),
         )
