@@ -8,16 +8,22 @@ a machine-local temporary folder.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    """The folder in ``spark.checkpoint.dir``; a new temporary one if a local session sets none."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return root
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tableaudit-"))
+    return context.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
