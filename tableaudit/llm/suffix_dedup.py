@@ -15,7 +15,7 @@ brought together first:
    are equal strings, and their smallest document keeps them.
 
 The number of buckets follows the session's number of shuffle partitions, so a bucket's
-share of the text stays the same as both grow.
+share of the text stays the same as both grow. Segments are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -24,16 +24,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableaudit.llm.frames import settle, text_bytes
-from tableaudit.llm.words import prefix_sums, span_hashes
+from tableaudit.llm.frames import text_bytes
+from tableaudit.llm.words import blocks, prefix_sums, span_hashes
 
 LENGTH = 50
 ANCHOR = 16
 #: Bytes of text in one suffix array.
 ARRAY_BYTES = 1 << 20
+#: With fewer, a bucket's arrays would be large on small clusters.
+LEAST_BUCKETS = 64
 
 
 def anchors(buffer: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -106,28 +109,30 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def smallest_owners(segments: list[bytes], owners: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """For each byte of the joined segments (each followed by a 0), the smallest owner of the string that starts there.
+def smallest_owners(text: np.ndarray, sizes: np.ndarray, owners: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """For each byte of the joined segments, the smallest owner of the string that starts there.
 
-    Where fewer than ``length`` bytes of the segment are left, the largest integer.
+    ``text`` holds the segments' bytes raised by one, so that a 0 can follow each of them;
+    ``sizes`` counts it. Where fewer than ``length`` bytes of the segment are left, the
+    result is the largest integer.
     """
-    # No byte of UTF-8 text is 255, so all can move up by one to make room for the end mark.
-    joined = b"\xff".join([*segments, b""])
-    text = np.frombuffer(joined, np.uint8) + np.uint8(1)
-    sizes = np.array([len(s) + 1 for s in segments])
     ends = np.repeat(np.cumsum(sizes) - 1, sizes)
-    owner = np.repeat(owners, sizes)
     order = suffix_array(text, length)
     order = order[order + length <= ends[order]]
     out = np.full(len(text), np.iinfo(np.int64).max)
     if len(order):
         strings = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(text, length)[order]).view(f"V{length}").ravel()
         new = np.concatenate(([True], strings[1:] != strings[:-1]))
-        least = np.minimum.reduceat(owner[order], np.flatnonzero(new))
+        least = np.minimum.reduceat(np.repeat(owners, sizes)[order], np.flatnonzero(new))
         out[order] = least[np.cumsum(new) - 1]
     return out
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``starts``, one after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def _segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor hash, first and last string of each stretch of strings that share an anchor."""
     if len(text) < length:
@@ -146,8 +151,20 @@ def _packed(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[li
     return distinct, [[c[a:b].tobytes() for a, b in zip(bounds, bounds[1:])] for c in (c[order] for c in columns)]
 
 
-def _longs(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.int64)
+def _names(hashes: np.ndarray) -> np.ndarray:
+    """The upper five bytes of each anchor's hash, which tell the anchors of a bucket apart.
+
+    Two anchors that agree in them cost a needless comparison, no wrong result.
+    """
+    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, 3:]
+
+
+def _numbers(names: list[bytes]) -> np.ndarray:
+    """Packed names as integers."""
+    packed = np.frombuffer(b"".join(names), np.uint8).reshape(-1, 5)
+    whole = np.zeros((len(packed), 8), np.uint8)
+    whole[:, :5] = packed
+    return whole.view(np.int64).ravel()
 
 
 def _joined(parts: list[np.ndarray]) -> np.ndarray:
@@ -162,7 +179,7 @@ def _anchor_owners(docs: DataFrame, buckets: int, length: int) -> DataFrame:
             found = [np.unique(_segments(t, length)[0]) for t in text_bytes(batch)]
             names = _joined(found)
             owner = np.repeat(batch.column("id").to_numpy(), [len(f) for f in found])
-            bucket, (packed, owners) = _packed((names.view(np.uint64) % np.uint64(buckets)).view(np.int64), names, owner)
+            bucket, (packed, owners) = _packed((names.view(np.uint64) % np.uint64(buckets)).view(np.int64), _names(names), owner)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket), pa.array(packed, pa.binary()), pa.array(owners, pa.binary())], names=["bucket", "anchors", "owners"]
             )
@@ -172,60 +189,108 @@ def _anchor_owners(docs: DataFrame, buckets: int, length: int) -> DataFrame:
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
     """Of one bucket's anchors, those that several documents hold, by document."""
-    names, owner = _longs(table.column("anchors")), _longs(table.column("owners"))
+    names = _numbers(table.column("anchors").to_pylist())
+    owner = np.frombuffer(b"".join(table.column("owners").to_pylist()), np.int64)
     order = np.argsort(names, kind="stable")
     names, owner = names[order], owner[order]
     first = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1])))
     several = np.minimum.reduceat(owner, first) < np.maximum.reduceat(owner, first)
     chosen = np.repeat(several, np.diff(np.append(first, len(names))))
-    ids, (packed,) = _packed(owner[chosen], names[chosen])
+    ids, (packed,) = _packed(owner[chosen], _names(names[chosen] << 24))
     return pa.table({"id": pa.array(ids), "anchors": pa.array(packed, pa.binary())})
 
 
+#: What a bucket gets of each batch: distinct segments (anchor, hash, size, text) and their places.
+_SEGMENT_PARTS = ("anchor", "mark", "size", "text", "which", "id", "start")
+
+
 def _shared_segments(docs: DataFrame, buckets: int, length: int) -> DataFrame:
-    """The segments of shared anchors; equal ones of a batch are one row with all their places."""
+    """The segments of shared anchors by bucket; equal ones of a block of text are sent once with all their places."""
+
+    def packed(ids: np.ndarray, texts: list[bytes], shared: list[list[bytes]]) -> pa.RecordBatch:
+        columns: list[list[np.ndarray]] = [[] for _ in range(5)]
+        base = 0
+        for i, text, names in zip(ids, texts, shared):
+            buffer = np.frombuffer(text, np.uint8)
+            anchor, first, last = _segments(text, length)
+            chosen = np.isin(_numbers([_names(anchor).tobytes()]), _numbers(names))
+            anchor, first, size = anchor[chosen], first[chosen], (last - first)[chosen] + length
+            mark = span_hashes(prefix_sums(buffer), first, first + size).view(np.int64)
+            for column, values in zip(columns, (anchor, mark, size, first, np.full(len(first), i))):
+                column.append(values)
+            columns[3][-1] = first + base  # places in the joined texts, until documents are told apart below
+            base += len(text)
+        anchor, mark, size, place, owner = (_joined(c) for c in columns)
+        begins = np.repeat(np.cumsum([0, *map(len, texts)])[:-1], [len(c) for c in columns[0]])
+        bucket = (anchor.view(np.uint64) % np.uint64(buckets)).view(np.int64)
+        order = np.lexsort((mark, bucket))
+        new = np.concatenate(([True], (mark[order][1:] != mark[order][:-1]) | (bucket[order][1:] != bucket[order][:-1])))[: len(order)]
+        one, which = order[new], np.cumsum(new) - 1
+        text = np.frombuffer(b"".join(texts), np.uint8)[_ranges(place[one], size[one])]
+        found, at = np.unique(bucket[order], return_index=True)
+        rows = [*at.tolist(), len(order)]
+        firsts = [int(which[a]) for a in at] + [len(one)]
+        ends = np.concatenate(([0], np.cumsum(size[one])))
+        parts = []
+        for a, b, c, d in zip(rows, rows[1:], firsts, firsts[1:]):
+            here = order[a:b]
+            parts.append([
+                anchor[one[c:d]], mark[one[c:d]], size[one[c:d]].astype(np.int32), text[ends[c] : ends[d]],
+                (which[a:b] - c).astype(np.int32), owner[here], (place - begins)[here].astype(np.int32),
+            ])
+        compress = zstandard.ZstdCompressor(level=1).compress
+        arrays = [pa.array([compress(part[k].tobytes()) for part in parts], pa.binary()) for k in range(len(_SEGMENT_PARTS))]
+        return pa.RecordBatch.from_arrays([pa.array(found), *arrays], names=["bucket", *_SEGMENT_PARTS])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[tuple[int, bytes], list[int]] = {}
-            for i, text, shared in zip(batch.column("id").to_pylist(), text_bytes(batch), batch.column("shared").to_pylist()):
-                names, first, last = _segments(text, length)
-                chosen = np.isin(names, np.frombuffer(b"".join(shared), np.int64))
-                for name, a, b in zip(names[chosen].tolist(), first[chosen].tolist(), last[chosen].tolist()):
-                    found.setdefault((name, text[a : b + length]), []).extend((i, a))
-            names = np.fromiter((k[0] for k in found), np.int64, len(found))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array((names.view(np.uint64) % np.uint64(buckets)).view(np.int64)),
-                    pa.array(names),
-                    pa.array([k[1] for k in found], pa.binary()),
-                    pa.array([np.array(p, np.int64).tobytes() for p in found.values()], pa.binary()),
-                ],
-                names=["bucket", "anchor", "segment", "places"],
-            )
+            batch = batch.filter(batch.column("shared").is_valid())
+            ids, texts, shared = batch.column("id").to_numpy(), text_bytes(batch), batch.column("shared").to_pylist()
+            for a, b in blocks(texts, 8 * ARRAY_BYTES):
+                yield packed(ids[a:b], texts[a:b], shared[a:b])
 
-    return docs.mapInArrow(run, "bucket long, anchor long, segment binary, places binary")
+    return docs.mapInArrow(run, "bucket long, " + ", ".join(f"{name} binary" for name in _SEGMENT_PARTS))
 
 
 def _repeated_spans(length: int):
     def run(table: pa.Table) -> pa.Table:
         """The spans of documents in one bucket whose strings a smaller document has."""
-        held: dict[tuple[int, bytes], list[bytes]] = {}
-        for key, places in zip(
-            zip(table.column("anchor").to_pylist(), table.column("segment").to_pylist()), table.column("places").to_pylist()
-        ):
-            held.setdefault(key, []).append(places)
-        ids, starts = [], []
-        for group in _arrays(sorted(held)):
-            places = [np.frombuffer(b"".join(held[key]), np.int64).reshape(-1, 2) for key in group]
-            least = smallest_owners([key[1] for key in group], np.array([p[:, 0].min() for p in places]), length)
-            at = 0
-            for (_, segment), place in zip(group, places):
-                which, offset = np.nonzero(least[None, at : at + len(segment) - length + 1] < place[:, :1])
-                ids.append(place[which, 0])
-                starts.append(place[which, 1] + offset)
-                at += len(segment) + 1
-        doc, start = _joined(ids), _joined(starts)
+        kinds = (np.int64, np.int64, np.int32, np.uint8, np.int32, np.int64, np.int32)
+        plain = zstandard.ZstdDecompressor().decompress
+        parts = {name: [np.frombuffer(plain(b), kind) for b in table.column(name).to_pylist()] for name, kind in zip(_SEGMENT_PARTS, kinds)}
+        bases = np.cumsum([0] + [len(a) for a in parts["anchor"]])
+        anchor, mark, size, text, _, ids, starts = (np.concatenate(parts[name]) for name in _SEGMENT_PARTS)
+        which = np.concatenate([w + base for w, base in zip(parts["which"], bases)])
+        size = size.astype(np.int64)
+        at = np.cumsum(size) - size
+
+        # Segments that several blocks sent are one from here on.
+        order = np.lexsort((mark, anchor))
+        new = np.concatenate(([True], (mark[order][1:] != mark[order][:-1]) | (anchor[order][1:] != anchor[order][:-1])))
+        number = np.empty(len(order), np.int64)
+        number[order] = np.cumsum(new) - 1
+        one = order[new]
+        which = number[which]
+        order = np.argsort(which, kind="stable")
+        which, ids, starts = which[order], ids[order], starts[order].astype(np.int64)
+        first = np.flatnonzero(np.concatenate(([True], which[1:] != which[:-1])))
+        owner = np.minimum.reduceat(ids, first)
+        first = np.append(first, len(which))
+
+        found_ids, found_starts = [], []
+        for a, b in _arrays(anchor[one], size[one]):
+            sizes = size[one[a:b]] + 1
+            ends = np.cumsum(sizes)
+            joined = np.zeros(ends[-1], np.uint8)
+            joined[_ranges(ends - sizes, sizes - 1)] = text[_ranges(at[one[a:b]], sizes - 1)] + np.uint8(1)
+            least = smallest_owners(joined, sizes, owner[a:b], length)
+            here = slice(first[a], first[b])
+            strings = (sizes - length)[which[here] - a]
+            doc = np.repeat(ids[here], strings)
+            repeated = least[_ranges((ends - sizes)[which[here] - a], strings)] < doc
+            found_ids.append(doc[repeated])
+            found_starts.append(_ranges(starts[here], strings)[repeated])
+        doc, start = _joined(found_ids), _joined(found_starts)
         order = np.lexsort((start, doc))
         doc, start = doc[order], start[order]
         new = np.concatenate(([True], (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)))[: len(doc)]
@@ -237,36 +302,30 @@ def _repeated_spans(length: int):
     return run
 
 
-def _arrays(keys: list[tuple[int, bytes]]) -> Iterator[list[tuple[int, bytes]]]:
-    """Consecutive keys in groups of about ``ARRAY_BYTES``, never parting one anchor's segments."""
-    group, size = [], 0
-    for key in keys:
-        if size > ARRAY_BYTES and key[0] != group[-1][0]:
-            yield group
-            group, size = [], 0
-        group.append(key)
-        size += len(key[1]) + 1
-    if group:
-        yield group
+def _arrays(anchor: np.ndarray, size: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of segments of about ``ARRAY_BYTES``, never parting one anchor's segments."""
+    first = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
+    held = (np.cumsum(size) - size)[first] // ARRAY_BYTES
+    cuts = first[np.concatenate(([True], held[1:] != held[:-1]))].tolist() + [len(anchor)]
+    yield from zip(cuts, cuts[1:])
 
 
 def _cut(docs: DataFrame, carried: list[str], length: int, id_column: str, text_column: str) -> DataFrame:
     """``(row, id, n_bytes, n_removed, n_spans, kept)``; ``row`` holds the columns ``carried``."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text"))
-    long_enough = texts.where(F.col("id").isNotNull() & (F.octet_length("text") >= length))
-    owners = _anchor_owners(long_enough, buckets, length).groupBy("bucket")
-    shared = owners.applyInArrow(_shared_anchors, "id long, anchors binary").groupBy("id").agg(F.collect_list("anchors").alias("shared"))
-    segments = _shared_segments(long_enough.join(shared, "id"), buckets, length).groupBy("bucket")
-    spans = segments.applyInArrow(_repeated_spans(length), "id long, begins binary, ends binary")
-    spans = settle(docs.sparkSession, spans, "spans").groupBy("id").agg(
-        F.collect_list("begins").alias("begins"), F.collect_list("ends").alias("ends")
-    )
+    buckets = max(LEAST_BUCKETS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rows = docs.select(
         F.struct(docs[id_column], *(docs[c] for c in carried if c != id_column)).alias("row"),
         docs[id_column].cast("long").alias("id"),
         docs[text_column].alias("text"),
     )
+    long_enough = rows.where(F.col("id").isNotNull() & (F.octet_length("text") >= length)).select("id", "text")
+    owners = _anchor_owners(long_enough, buckets, length).groupBy("bucket")
+    shared = owners.applyInArrow(_shared_anchors, "id long, anchors binary").groupBy("id").agg(F.collect_list("anchors").alias("shared"))
+    # Both joins take the same side with the same columns, so its texts are shuffled once.
+    segments = _shared_segments(rows.join(shared, "id", "left"), buckets, length).groupBy("bucket")
+    spans = segments.applyInArrow(_repeated_spans(length), "id long, begins binary, ends binary").groupBy("id").agg(
+        F.collect_list("begins").alias("begins"), F.collect_list("ends").alias("ends")
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
