@@ -177,7 +177,8 @@ def near_duplicates(
     found = classes.select(*marks, "class").join(names, F.col("class") == F.col("node"), "left").select(
         *marks, F.coalesce("component", "class").alias("component_id")
     )
-    component = F.when(F.col("n_shingles") > 0, F.least("component_id", "id")).otherwise(F.col("id"))
+    grouped = (F.col("n_shingles") > 0) & F.col("id").isNotNull()
+    component = F.when(grouped, F.least("component_id", "id")).otherwise(F.col("id"))
     result = profiles.join(found, marks, "left").select(
         F.col("id").alias(id_column), "n_shingles", component.alias("component_id")
     )
