@@ -8,9 +8,9 @@
    bins of a band share a bucket.
 3. In each bucket, every class is compared with the bucket's smallest document only:
    a star instead of all pairs. Comparisons use the full shingle sets.
-4. Linked classes form components. Where a bucket still holds classes of different
-   components, their pairs are compared too, since two documents can resemble each
-   other and not the star's center. Within a component nothing is left to decide.
+4. Linked classes form components. Two classes of different components can still
+   resemble each other and not the center they share. Then they differ from the center
+   in the same shingles, so only classes that share such a difference are compared.
 
 Every link between two documents of one bucket thus takes effect, and a group of
 copies costs as many comparisons as it has distinct texts.
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableaudit.llm.frames import settle, text_bytes
@@ -165,12 +165,8 @@ def near_duplicates(
     links = settle(spark, _links(stars, sets, percent), "links")
     names = connected_components(spark, links)
 
-    named = members.join(names, F.col("class") == F.col("node"), "left").select(
-        "bucket", "class", "n_shingles", F.coalesce("component", "class").alias("component")
-    )
-    apart = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    split = settle(spark, named.join(apart.select("bucket"), "bucket"), "split")
-    more = settle(spark, _links(_across(split, percent).join(stars, ["a", "b"], "left_anti"), sets, percent), "links")
+    apart = settle(spark, _differences(_divided(stars, names), sets, percent), "differences")
+    more = settle(spark, _links(_across(apart), sets, percent), "links")
     if not more.isEmpty():
         names = connected_components(spark, links.union(more))
 
@@ -185,13 +181,50 @@ def near_duplicates(
     return result.withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id")))
 
 
-def _across(split: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one bucket in different components whose sizes allow the similarity."""
-    left = split.select("bucket", F.col("class").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("in_a"))
-    right = split.select("bucket", F.col("class").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("in_b"))
+def _divided(stars: DataFrame, names: DataFrame) -> DataFrame:
+    """``(center, class, component, away)`` of the stars whose classes lie in several components.
+
+    ``away`` tells that the class isn't in its center's component.
+    """
+    of_center = names.select(F.col("node").alias("a"), F.col("component").alias("of_center"))
+    of_class = names.select(F.col("node").alias("b"), "component")
+    named = stars.join(of_class, "b", "left").join(of_center, "a", "left").select(
+        F.col("a").alias("center"), F.col("b").alias("class"), F.coalesce("component", "b").alias("component"),
+        F.coalesce("of_center", "a").alias("of_center"),
+    )
+    several = named.groupBy("center").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return named.join(several.select("center"), "center").select(
+        "center", "class", "component", (F.col("component") != F.col("of_center")).alias("away")
+    )
+
 
-    def least_over_most(a: Column, b: Column) -> Column:
-        return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _differences(divided: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Adds the shingles in which a class differs from its center, and how many of them to look up.
 
-    alike = (F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")) & least_over_most(F.col("n_a"), F.col("n_b"))
-    return left.join(right, "bucket").where(alike).select("a", "b").distinct()
+    With ``q = (100 - percent) / (100 + percent)``, sets A and B are similar if they differ in
+    at most ``q (|A| + |B|)`` shingles. If B isn't similar to the center C and A is similar
+    to B, then more than half of ``d - q (|A| - |C|)`` of A's ``d`` differences from C are B's
+    too. Any choice of the other ones and one more thus holds a common difference.
+    """
+    q = (100 - percent) / (100 + percent)
+    centers = sets.select(F.col("id").alias("center"), F.col("shingles").alias("of_center"))
+    classes = sets.select(F.col("id").alias("class"), F.col("shingles").alias("own"))
+    # Shingles that only the class has come first: few others share them.
+    differing = F.concat(F.array_except("own", "of_center"), F.array_except("of_center", "own"))
+    surplus = q * (F.size("own") - F.size("of_center"))
+    found = divided.join(centers, "center").join(classes, "class").select(
+        "center", "class", "component", "away", surplus.alias("surplus"), differing.alias("differing")
+    )
+    common = F.floor((F.size("differing") - F.col("surplus")) / 2 - 1e-9)
+    return found.select("center", "class", "component", "away", "differing", (F.size("differing") - common).cast("int").alias("looked_up"))
+
+
+def _across(apart: DataFrame) -> DataFrame:
+    """Pairs of different components that share a difference from their center."""
+    some = F.slice("differing", F.lit(1), F.col("looked_up"))
+    left = apart.select("center", F.col("class").alias("x"), F.col("component").alias("in_x"), F.explode(some).alias("shingle"))
+    right = apart.where("away").select(
+        "center", F.col("class").alias("y"), F.col("component").alias("in_y"), F.explode("differing").alias("shingle")
+    )
+    joined = left.join(right, ["center", "shingle"]).where("in_x != in_y")
+    return joined.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
