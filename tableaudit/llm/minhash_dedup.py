@@ -6,8 +6,9 @@
    alone, so that similar sets borrow alike (optimal densification).
 2. Documents with equal sets are one class from here on. Classes that agree in all
    bins of a band share a bucket.
-3. In each bucket, every class is compared with the bucket's smallest document only:
-   a star instead of all pairs. Comparisons use the full shingle sets.
+3. In each bucket, every class is compared with one center only, the class that shares
+   buckets with most others: a star instead of all pairs. Comparisons use the full
+   shingle sets.
 4. Linked classes form components. Two classes of different components can still
    resemble each other and not the center they share. Then they differ from the center
    in the same shingles, so only classes that share such a difference are compared.
@@ -155,13 +156,18 @@ def near_duplicates(
         profiles.where("n_shingles > 0 and id is not null").groupBy(*marks).agg(F.min("id").alias("class"), F.any_value("keys").alias("keys")),
         "classes",
     )
-    placed = classes.select("class", "n_shingles", F.explode("keys").alias("bucket"))
-    centers = placed.groupBy("bucket").agg(F.min("class").alias("center"), F.max("class").alias("last")).where("center < last")
-    members = settle(spark, placed.join(centers.drop("last"), "bucket"), "members")
+    placed = classes.select("class", F.explode("keys").alias("bucket"))
+    sizes = placed.groupBy("bucket").count().where("count > 1")
+    members = settle(spark, placed.join(sizes, "bucket"), "members")
+    # The text that a group's copies were made from shares buckets with most of them.
+    company = members.groupBy("class").agg(F.sum("count").alias("company"))
+    ranked = members.join(company, "class").groupBy("bucket").agg(F.min(F.struct(-F.col("company"), "class")).alias("best"))
+    centers = ranked.select("bucket", F.col("best.class").alias("center"))
     wanted = members.select(F.col("class").alias("id")).distinct()
     sets = settle(spark, _sets(texts.join(wanted, "id").select("id", "text"), shingle_words), "shingles")
 
-    stars = members.where("class != center").select(F.col("center").alias("a"), F.col("class").alias("b")).distinct()
+    pointed = members.join(centers, "bucket").where("class != center")
+    stars = settle(spark, pointed.select(F.col("center").alias("a"), F.col("class").alias("b")).distinct(), "stars")
     links = settle(spark, _links(stars, sets, percent), "links")
     names = connected_components(spark, links)
 
@@ -206,16 +212,14 @@ def _differences(divided: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     to B, then more than half of ``d - q (|A| - |C|)`` of A's ``d`` differences from C are B's
     too. Any choice of the other ones and one more thus holds a common difference.
     """
-    q = (100 - percent) / (100 + percent)
     centers = sets.select(F.col("id").alias("center"), F.col("shingles").alias("of_center"))
     classes = sets.select(F.col("id").alias("class"), F.col("shingles").alias("own"))
     # Shingles that only the class has come first: few others share them.
     differing = F.concat(F.array_except("own", "of_center"), F.array_except("of_center", "own"))
-    surplus = q * (F.size("own") - F.size("of_center"))
     found = divided.join(centers, "center").join(classes, "class").select(
-        "center", "class", "component", "away", surplus.alias("surplus"), differing.alias("differing")
+        "center", "class", "component", "away", (F.size("own") - F.size("of_center")).alias("surplus"), differing.alias("differing")
     )
-    common = F.floor((F.size("differing") - F.col("surplus")) / 2 - 1e-9)
+    common = F.expr(f"({100 + percent} * size(differing) - {100 - percent} * surplus) div {2 * (100 + percent)}")
     return found.select("center", "class", "component", "away", "differing", (F.size("differing") - common).cast("int").alias("looked_up"))
 
 
