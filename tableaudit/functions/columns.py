@@ -7,7 +7,7 @@ never become an expression.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,16 +44,6 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"columns not in table: {missing}")
 
 
-def in_table_order(df: DataFrame, names: Iterable[str]) -> list[str]:
-    """The distinct names, ordered by their position in ``df``."""
-    position = {n: i for i, n in enumerate(df.columns)}
-    return sorted(unique_names(names), key=lambda n: position[n])
-
-
-def joined(names: Sequence[str], sep: str = ",") -> str:
-    return sep.join(names)
-
-
 def sql_string(text: str) -> str:
     """A SQL string literal of ``text``."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

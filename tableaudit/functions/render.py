@@ -40,7 +40,7 @@ def render_value(value: Column, dtype: T.DataType) -> Column:
         text = value
     else:
         text = value.cast("string")
-    return F.coalesce(text, F.lit(NONE))
+    return F.when(value.isNull(), F.lit(NONE)).otherwise(text)
 
 
 def tuple_line(df: DataFrame) -> Column:

@@ -9,7 +9,7 @@ is one ``GROUPING SETS`` aggregation (an ``Expand`` feeding a partial hash
 aggregate, so repeated values collapse map-side before the shuffle), followed
 by a tiny second aggregation that counts the groups of every set. Batches are
 combined with ``unionByName``. A set alone in its batch, or a batch that would
-exceed Spark's 64 grouping columns, uses a plain ``groupBy`` instead.
+exceed Spark's limit of grouping columns, uses a plain ``groupBy`` instead.
 
 Skew: a value held by a third of all rows collapses to one row per input
 partition in the partial aggregate, so hot values never reach one task whole.
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from tableaudit.functions.columns import col, quote, require_columns, unique_names
 
-MAX_GROUPING_COLUMNS = 64
+#: Spark numbers grouping sets in a signed 64-bit integer, one bit for each column.
+MAX_GROUPING_COLUMNS = 63
 DEFAULT_BATCH_SIZE = 16
 
 _GID = "__ta_gid"

@@ -174,10 +174,6 @@ def closure(attrs: Iterable[str], fds: Sequence[Dependency]) -> set[str]:
     return out
 
 
-def is_superkey(counter: LatticeCounter, names: Iterable[str]) -> bool:
-    return counter.d(names) == counter.n_distinct_rows
-
-
 @dataclass
 class TextbookVerdict:
     n_rows: int
@@ -209,42 +205,72 @@ def _atomic(df: DataFrame) -> bool:
     return not any(isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) for f in df.schema.fields)
 
 
-def textbook_normal_form(
-    df: DataFrame, max_lhs: int = 2, max_key: int = 3, batch_size: int = DEFAULT_BATCH_SIZE
-) -> TextbookVerdict:
+def keys_and_largest_non_keys(counter: LatticeCounter) -> tuple[list[frozenset], list[frozenset]]:
+    """Every candidate key, of any size, and every largest column set that isn't unique.
+
+    A set is unique exactly if it holds a column from outside each largest non-key. The
+    minimal sets with this property over the non-keys found so far are thus either keys, or
+    grow into non-keys not seen yet. When all of them are keys, both lists are complete.
+    """
+    columns = frozenset(counter.columns)
+    non_keys: list[frozenset] = []
+    candidates = [frozenset()]
+    while True:
+        counter.count([*(c for c in candidates if c), columns])
+        total = counter.n_distinct_rows
+        small = next((c for c in candidates if (counter.d(c) if c else min(1, total)) < total), None)
+        if small is None:
+            return sorted(candidates, key=lambda k: (len(k), counter.ordered(k))), non_keys
+        grown, rest = small, [c for c in counter.columns if c not in small]
+        while rest:
+            counter.count([grown | {c} for c in rest])
+            rest = [c for c in rest if counter.d(grown | {c}) < total]
+            if rest:
+                grown, rest = grown | {rest[0]}, rest[1:]
+        non_keys.append(grown)
+        outside = columns - grown
+        hit = [c for c in candidates if c & outside]
+        more = {c | {o} for c in candidates if not c & outside for o in outside}
+        candidates = hit + [m for m in more if not any(o < m for o in more) and not any(h <= m for h in hit)]
+
+
+def textbook_normal_form(df: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> TextbookVerdict:
     """Textbook 2NF, 3NF and BCNF of the relation formed by ``df``'s distinct rows.
 
-    The dependencies are all minimal ones with at most ``max_lhs`` determinant
-    columns, and the candidate keys all those of at most ``max_key`` columns.
-    A violation is a dependency ``X -> A`` with ``X`` not a superkey: of BCNF
-    always, of 3NF when ``A`` is in no candidate key, and of 2NF when, in
-    addition, ``X`` is a proper subset of a candidate key. 1NF requires atomic
-    column types (no arrays, maps or structs).
+    All candidate keys and all dependencies count, whatever their size. A violation is a
+    dependency ``X -> A`` with ``X`` not a superkey: of BCNF always, of 3NF when ``A`` is in
+    no candidate key, and of 2NF when, in addition, ``X`` is a proper subset of a candidate
+    key. If ``X -> A`` violates BCNF, so does ``M - A -> A`` for each largest non-key ``M`` that
+    holds ``X``; for 2NF, a key without one of its columns stands for all its subsets. So
+    only these are tested and reported. 1NF requires atomic column types (no arrays, maps
+    or structs).
     """
     counter = LatticeCounter(df, batch_size)
-    keys = candidate_keys(counter, max_key)
-    fds = minimal_dependencies(counter, max_lhs)
-    prime = {c for k in keys for c in k}
+    keys, non_keys = keys_and_largest_non_keys(counter)
+    prime = frozenset(c for k in keys for c in k)
+    others = [c for c in counter.columns if c not in prime]
+    whole = [(m - {a}, a) for m in non_keys for a in counter.ordered(m)]
+    partial = [(k - {c}, a) for k in keys for c in counter.ordered(k) for a in others]
+    tests = list(dict.fromkeys(partial + whole))
+    counter.count(s for x, a in tests for s in (x, x | {a}) if s)
     violations = []
     nf2 = nf3 = bcnf = True
-    for fd in fds:
-        if is_superkey(counter, fd.lhs):
+    for x, a in tests:
+        if (counter.d(x) if x else 1) != counter.d(x | {a}):
             continue
-        label = f"{','.join(fd.lhs) or '{}'}->{fd.rhs}"
         bcnf = False
         kinds = ["BCNF"]
-        if fd.rhs not in prime:
+        if a not in prime:
             nf3 = False
             kinds.append("3NF")
-            if any(set(fd.lhs) < set(k) for k in keys):
+            if any(x < k for k in keys):
                 nf2 = False
                 kinds.append("2NF")
-        violations.append(f"{label} ({'/'.join(sorted(kinds))})")
-    n_rows = df.count()
+        violations.append(f"{','.join(counter.ordered(x)) or '{}'}->{a} ({'/'.join(sorted(kinds))})")
     return TextbookVerdict(
-        n_rows=n_rows,
+        n_rows=df.count(),
         n_distinct_rows=counter.n_distinct_rows,
-        candidate_keys=keys,
+        candidate_keys=[tuple(counter.ordered(k)) for k in keys],
         prime_columns=counter.ordered(prime),
         atomic=_atomic(df),
         nf2=nf2,
@@ -271,11 +297,13 @@ def _minimal_cover(fds: Sequence[Dependency]) -> list[Dependency]:
     return cover
 
 
-def synthesize_3nf(counter: LatticeCounter, fds: Sequence[Dependency], keys: Sequence[tuple[str, ...]]) -> list[Relation]:
+def synthesize_3nf(counter: LatticeCounter, fds: Sequence[Dependency]) -> list[Relation]:
     """Bernstein's synthesis: one relation per determinant of a minimal cover,
     plus a key relation when none holds a key, minus relations contained in
-    another. The result is dependency preserving by construction and lossless
-    because one relation holds a key of the whole table."""
+    another. A key here implies every column by ``fds`` alone, so a column that
+    only larger determinants imply stays in the key relation. The result
+    preserves ``fds`` by construction and is lossless because one relation holds
+    such a key."""
     cols = counter.columns
     cover = _minimal_cover([fd for fd in fds if fd.lhs])
     constants = [fd.rhs for fd in fds if not fd.lhs]
@@ -289,15 +317,12 @@ def synthesize_3nf(counter: LatticeCounter, fds: Sequence[Dependency], keys: Seq
         relations.append(Relation(counter.ordered(constants), [], "constant"))
     all_fds = list(fds)
     if not any(closure(r.columns, all_fds) >= set(cols) for r in relations):
-        if keys:
-            key = list(min(keys, key=lambda k: (len(k), k)))
-        else:
-            # Shrink the full column list while it still implies every column.
-            key = list(cols)
-            for c in list(cols):
-                trial = [k for k in key if k != c]
-                if closure(trial, all_fds) >= set(cols):
-                    key = trial
+        # Shrink the full column list while it still implies every column.
+        key = list(cols)
+        for c in cols:
+            trial = [k for k in key if k != c]
+            if closure(trial, all_fds) >= set(cols):
+                key = trial
         relations.append(Relation(counter.ordered(key), counter.ordered(key), "key"))
     kept = []
     for i, r in enumerate(relations):
@@ -409,6 +434,7 @@ __all__ = [
     "Relation",
     "candidate_keys",
     "closure",
+    "keys_and_largest_non_keys",
     "keys_within_groups",
     "minimal_dependencies",
     "relation_counts",

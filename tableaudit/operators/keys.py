@@ -98,7 +98,7 @@ def duplicate_key_detail(
 
 
 def key_uniqueness(df: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
-    """For each key: ``key_name`` (names as listed, comma-joined), ``is_unique`` and ``n_rows``.
+    """For each key: ``key_name`` (names as listed, comma-joined), ``key_columns``, ``is_unique`` and ``n_rows``.
 
     All keys of one table share one counting plan. An empty table is unique.
     """
@@ -108,6 +108,7 @@ def key_uniqueness(df: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     entries = [
         F.struct(
             F.lit(",".join(k)).alias("key_name"),
+            F.array(*[F.lit(name) for name in k]).alias("key_columns"),
             (F.col(f"d{index[frozenset(k)]}") == F.col("n")).alias("is_unique"),
             F.col("n").alias("n_rows"),
         )

@@ -27,8 +27,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tableaudit.functions.columns import quote, require_columns, sql_string, unique_names
 from tableaudit.operators.cardinality import DEFAULT_BATCH_SIZE, count_row, group_count_table
@@ -85,7 +84,8 @@ def dependency_sets(case: AuditCase) -> list[frozenset]:
     for c in cols:
         if c not in case.key:
             sets.append(frozenset([c]))
-            sets += [frozenset([c, k]) for k in keys]
+            if len(case.key) > 1:
+                sets += [frozenset([c, k]) for k in keys]
     return sets
 
 
@@ -131,7 +131,11 @@ def verdict_facts_sql(case: AuditCase, d: Callable[[frozenset], str], n: str) ->
     if len(case.columns) > 1:
         whole = D(cols)
         determinants = [(f"{c}->*", f"{D([c])} = {whole}") for c in cols]
-    violations = [(f"{c}->{k}", f"{D([c])} = {D([c, k])}") for c in cols if c not in case.key for k in keys]
+    # With a single-column key, BCNF is only asked of a unique key, which a column determines
+    # exactly if it is unique itself; the pair needs no count.
+    violations = [
+        (f"{c}->{k}", f"{D([c])} = {D([c, k]) if composite else n}") for c in cols if c not in case.key for k in keys
+    ]
     return {
         "pk_valid": f"({small} OR ({' AND '.join(pk_core)}))",
         "nf1": f"({small} OR {D(case.key + case.columns)} = {n})",

@@ -15,7 +15,6 @@ statuses: ``invalid_input``, ``missing_table``, ``missing_key_column``,
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -121,17 +120,17 @@ def key_audit(
     for table in unique_names(r.table_name for r in pending):
         keys = unique_names(tuple(r.key_cols) for r in pending if r.table_name == table)
         parts.append(key_uniqueness(frames[table], [list(k) for k in keys]).withColumn("table_name", F.lit(table)))
-    unique: dict[tuple[str, str], tuple[bool, int]] = {}
+    unique: dict[tuple[str, tuple[str, ...]], tuple[bool, int]] = {}
     if parts:
         flags = parts[0]
         for p in parts[1:]:
             flags = flags.unionByName(p)
         # One row per distinct (table, key): group counts only.
-        unique = {(r.table_name, r.key_name): (r.is_unique, r.n_rows) for r in flags.collect()}
+        unique = {(r.table_name, tuple(r.key_columns)): (r.is_unique, r.n_rows) for r in flags.collect()}
 
     n_rows: dict[int, int] = {}
     for req in pending:
-        is_unique, n = unique[(req.table_name, ",".join(req.key_cols))]
+        is_unique, n = unique[(req.table_name, tuple(req.key_cols))]
         if not is_unique:
             req.status, req.detail = "duplicate_key", None
         elif req.detail is not None:
@@ -214,7 +213,7 @@ def normal_form_audit(
         )
         result = failed.unionByName(verdicts)
     if results_dir is not None:
-        result.write.mode("overwrite").parquet(results_dir)
+        result.write.parquet(results_dir)
         result = spark.read.parquet(results_dir)
     if report_dir is not None and pending:
         ok = result.where(F.col("status") == "ok")
@@ -237,7 +236,3 @@ def spec_table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(
         rows, "spec_id bigint, audit_kind string, table_name string, key_cols array<string>, nonkey_cols array<string>"
     )
-
-
-def dump_folder(dump_dir: str, spec_id: int) -> str:
-    return os.path.join(dump_dir, f"spec_id={spec_id}")

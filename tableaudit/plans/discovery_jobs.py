@@ -64,9 +64,8 @@ def decomposition_3nf(spark: SparkSession, data_dir: str) -> DataFrame:
     the number of distinct rows it would store.
     """
     counter = D.LatticeCounter(read_table(spark, data_dir, R.ENROLLMENT))
-    keys = D.candidate_keys(counter, max_size=3)
     fds = D.minimal_dependencies(counter, max_lhs=2)
-    relations = D.synthesize_3nf(counter, fds, keys)
+    relations = D.synthesize_3nf(counter, fds)
     sizes = D.relation_counts(counter, relations)
     rows = []
     for i, (rel, size) in enumerate(zip(relations, sizes)):

@@ -13,7 +13,7 @@ from tableaudit.operators.normal_forms import VERDICT_COLUMNS, normal_form_repor
 from tableaudit.plans import audits
 from tableaudit.plans import registrar as R
 from tableaudit.sources.reports import dump_lines, read_report, write_report
-from tableaudit.sources.scratch import new_run_dir
+from tableaudit.sources.scratch import new_run_dir, report_dir
 from tableaudit.sources.tables import read_table
 
 
@@ -22,7 +22,7 @@ def audit_and_report(
     table_name: str,
     key: list[str],
     columns: list[str],
-    report_dir: str,
+    report_path: str,
     results_dir: str,
     mode: str = "append",
 ) -> DataFrame:
@@ -37,9 +37,9 @@ def audit_and_report(
     if absent:
         raise ValueError(f"columns not in {table_name}: {absent}")
     verdict = normal_form_report(df, key, columns, table_name=table_name)
-    verdict.write.mode("overwrite").parquet(results_dir)
+    verdict.write.parquet(results_dir)
     stored = df.sparkSession.read.parquet(results_dir)
-    write_report(report_lines(stored, []).withColumn("report_key", F.lit(table_name)), report_dir, mode=mode)
+    write_report(report_lines(stored, []).withColumn("report_key", F.lit(table_name)), report_path, mode=mode)
     return stored
 
 
@@ -52,7 +52,7 @@ def normal_form_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         R.ENROLLMENT,
         list(R.ENROLLMENT_KEY),
         ["student_name", "course_title", "grade"],
-        os.path.join(run, "report"),
+        report_dir(spark, "normal-form-audit"),
         os.path.join(run, "result"),
     ).select("table_name", *VERDICT_COLUMNS)
 
@@ -69,7 +69,7 @@ def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, R.CATALOG_COLUMNS),
         audits.reader_for(spark, data_dir),
         dump_dir=os.path.join(run, "dumps"),
-        report_dir=os.path.join(run, "report"),
+        report_dir=report_dir(spark, "key-audit"),
     )
     return statuses.select("table_name", "status", "detail", "n_rows")
 

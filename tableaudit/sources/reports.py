@@ -1,10 +1,10 @@
 """Report and dump sinks.
 
-Reports are stored as Parquet rows ``(report_seq, report_key, line_no,
+Reports are stored as Parquet rows ``(report_seq, replaces, report_key, line_no,
 line)`` so that a folder holding many reports can be read back in order:
-``report_seq`` increases with every write. Appending adds new files and never
-touches earlier ones; overwriting replaces the folder's content.
-:func:`write_report_text` writes the same lines as plain text instead.
+``report_seq`` increases with every write. Every write adds files and touches no
+earlier ones. A report written in overwrite mode is marked as replacing what the
+folder held, and readers see nothing older than the last such report.
 """
 
 from __future__ import annotations
@@ -22,32 +22,28 @@ def write_report(lines: DataFrame, path: str, mode: str = "append", report_key:
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be append or overwrite")
     seq = time.time_ns()
-    out = lines.withColumn("report_seq", F.lit(seq).cast("long"))
     if "report_key" not in lines.columns:
-        out = out.withColumn("report_key", F.lit(report_key).cast("string"))
-    out.select("report_seq", "report_key", "line_no", "line").write.mode(mode).parquet(path)
+        lines = lines.withColumn("report_key", F.lit(report_key).cast("string"))
+    out = lines.select("report_key", F.col("line_no").cast("int").alias("line_no"), "line")
+    if mode == "overwrite":
+        # A row without a line, so that even an empty report replaces the earlier ones.
+        out = out.unionByName(lines.sparkSession.range(1).selectExpr("CAST(NULL AS INT) AS line_no"), allowMissingColumns=True)
+    stamped = out.withColumn("report_seq", F.lit(seq).cast("long")).withColumn("replaces", F.lit(mode == "overwrite"))
+    stamped.select("report_seq", "replaces", "report_key", "line_no", "line").write.mode("append").parquet(path)
     return seq
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """All report lines of a folder with ``run``: 1 for the oldest write, then 2, ..."""
+    """The report lines a folder holds with ``run``: 1 for the oldest write, then 2, ..."""
     lines = spark.read.parquet(path)
-    runs = lines.select("report_seq").distinct()
-    # One row per write, so this window sorts only the number of writes.
-    runs = runs.withColumn("run", F.row_number().over(Window.orderBy("report_seq")).cast("int"))
-    return lines.join(runs, "report_seq").select("run", "report_key", "line_no", "line")
-
-
-def write_report_text(lines: DataFrame, path: str, mode: str = "append") -> None:
-    """Write the ``line`` column as text, in ``line_no`` order within each write."""
-    lines.orderBy("line_no").select("line").write.mode(mode).text(path)
-
-
-def dump_rows(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write every row as one tuple-style text line; executors write their own partitions."""
-    df.select(tuple_line(df).alias("value")).write.mode(mode).text(path)
+    runs = lines.groupBy("report_seq").agg(F.max("replaces").alias("replaces"))
+    # One row per write, so these windows sort only the number of writes.
+    later = Window.orderBy(F.desc("report_seq")).rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("replaced", F.coalesce(F.max("replaces").over(later), F.lit(False))).where("NOT replaced")
+    runs = runs.select("report_seq", F.row_number().over(Window.orderBy("report_seq")).cast("int").alias("run"))
+    return lines.where("line_no IS NOT NULL").join(runs, "report_seq").select("run", "report_key", "line_no", "line")
 
 
 def dump_lines(df: DataFrame) -> DataFrame:
-    """The dump lines as a DataFrame with one column ``line``."""
+    """Every row as one tuple-style text line, in the column ``line``."""
     return df.select(tuple_line(df).alias("line"))

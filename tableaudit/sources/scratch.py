@@ -29,3 +29,8 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared root, unique to this run."""
     return os.path.join(shared_root(spark), "tableaudit", f"{name}-{uuid.uuid4().hex}")
+
+
+def report_dir(spark: SparkSession, name: str) -> str:
+    """The folder of a job's reports under the shared root, the same for every run."""
+    return os.path.join(shared_root(spark), "tableaudit", "reports", name)

@@ -45,9 +45,3 @@ def scan_table(spark: SparkSession, name: str, database: str | None = None) -> D
     if database:
         return spark.table(f"`{database}`.`{name}`")
     return spark.table(name)
-
-
-def register_views(spark: SparkSession, data_dir: str, names: list[str]) -> None:
-    """Register each Parquet table of the data set as a temporary view of its name."""
-    for name in names:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)

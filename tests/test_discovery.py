@@ -1,5 +1,6 @@
 """Key and dependency discovery against a brute force over every column set."""
 
+import random
 from itertools import combinations
 
 import pytest
@@ -90,9 +91,8 @@ def test_minimal_dependencies_match_brute_force(spark, name):
 def test_synthesis_is_lossless_and_preserves_dependencies(spark):
     rows = TABLES["mixed"]
     counter = D.LatticeCounter(spark.createDataFrame(rows, SCHEMA))
-    keys = D.candidate_keys(counter, 3)
     fds = D.minimal_dependencies(counter, 2)
-    relations = D.synthesize_3nf(counter, fds, keys)
+    relations = D.synthesize_3nf(counter, fds)
     # Some relation's columns imply every column: the natural join is lossless.
     assert any(D.closure(r.columns, fds) >= set(COLUMNS) for r in relations)
     # Every dependency follows from the dependencies held inside single relations.
@@ -101,10 +101,40 @@ def test_synthesis_is_lossless_and_preserves_dependencies(spark):
         assert fd.rhs in D.closure(fd.lhs, held)
 
 
-def test_textbook_forms_are_nested(spark):
-    for rows in TABLES.values():
+def brute_textbook(rows):
+    """Candidate keys and forms from every dependency between column sets."""
+    total = len(set(rows))
+    size = lambda x: len(_distinct(rows, x)) if x else min(1, total)
+    subsets = [x for n in range(len(COLUMNS) + 1) for x in combinations(COLUMNS, n)]
+    unique = [set(x) for x in subsets if size(x) == total]
+    keys = [k for k in unique if not any(o < k for o in unique)]
+    prime = set().union(*keys)
+    broken = [(set(x), a) for x in subsets if size(x) < total for a in COLUMNS if a not in x and size(x) == size((*x, a))]
+    nf3 = not any(a not in prime for _, a in broken)
+    nf2 = not any(a not in prime and any(x < k for k in keys) for x, a in broken)
+    return sorted(map(sorted, keys)), nf2, nf3, not broken
+
+
+def test_textbook_forms_match_brute_force(spark):
+    rng = random.Random(6)
+    tables = dict(TABLES)
+    for i in range(8):
+        tables[i] = [(rng.randint(1, 3), rng.choice("xyz"), rng.randint(1, 2), rng.choice(["p", None]), rng.randint(1, 4)) for _ in range(rng.choice([5, 9, 20]))]
+    for rows in tables.values():
         v = D.textbook_normal_form(spark.createDataFrame(rows, SCHEMA))
-        assert (not v.bcnf or v.nf3) and (not v.nf3 or v.nf2)
+        assert (sorted(map(sorted, v.candidate_keys)), v.nf2, v.nf3, v.bcnf) == brute_textbook(rows), rows
+
+
+def test_design_keeps_columns_that_only_a_large_key_determines(spark):
+    rows = [(a, b, c, (a * b + c) % 3) for a in range(3) for b in range(3) for c in range(3)]
+    table = spark.createDataFrame(rows, "a int, b int, c int, d int")
+    counter = D.LatticeCounter(table)
+    relations = D.synthesize_3nf(counter, D.minimal_dependencies(counter, 2))
+    joined = None
+    for r in relations:
+        part = table.select(*r.columns).distinct()
+        joined = part if joined is None else joined.join(part, [c for c in r.columns if c in joined.columns])
+    assert sorted(map(tuple, joined.select("a", "b", "c", "d").collect())) == sorted(rows)
 
 
 def brute_keys_within(rows, by, max_size=2):

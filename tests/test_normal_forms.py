@@ -2,6 +2,8 @@
 
 import pytest
 
+from tableaudit.functions.render import report_lines
+from tableaudit.operators.cardinality import group_count_table
 from tableaudit.operators.normal_forms import AuditCase, audit_cases, normal_form_report
 
 INT1 = "id int, a string"
@@ -89,5 +91,15 @@ def test_dependency_lists(spark):
 
 def test_report_text(spark):
     df = spark.createDataFrame(CASES["transitive"][1], INT1B)
-    row = normal_form_report(df, ["id"], ["a", "b"], table_name="t").collect()[0]
-    assert row["highest_form"] == "2NF"
+    lines = report_lines(normal_form_report(df, ["id"], ["a", "b"], table_name="t"), []).orderBy("line_no").collect()
+    assert [r.line for r in lines] == ["t", "PK\tvalid", "1NF\tY", "2NF\tY", "3NF\tN", "BCNF\tN"]
+
+
+@pytest.mark.parametrize("width", [63, 64, 65])
+def test_wide_tables(spark, width):
+    names = [f"c{i}" for i in range(width)]
+    df = spark.createDataFrame([tuple(i if k == 0 else (i + k) % 2 for k in range(width)) for i in range(4)], ", ".join(f"{n} int" for n in names))
+    row = normal_form_report(df, names[:1], names[1:]).collect()[0]
+    assert (row.n_rows, _code(row)) == (4, "valid YYNN")
+    by_group = group_count_table(df, [[n] for n in names[1:]], 80, by=["c0"])[0]
+    assert {(r.n_groups, r.n_rows) for r in by_group.collect()} == {(1, 1)} and by_group.count() == 4 * (width - 1)
