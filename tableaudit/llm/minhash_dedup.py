@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableaudit.llm.frames import settle, text_bytes
@@ -172,7 +172,7 @@ def near_duplicates(
     names = connected_components(spark, links)
 
     apart = settle(spark, _differences(_divided(stars, names), sets, percent), "differences")
-    more = settle(spark, _links(_across(apart), sets, percent), "links")
+    more = settle(spark, _links(_across(apart, percent), sets, percent), "links")
     if not more.isEmpty():
         names = connected_components(spark, links.union(more))
 
@@ -217,18 +217,26 @@ def _differences(divided: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     # Shingles that only the class has come first: few others share them.
     differing = F.concat(F.array_except("own", "of_center"), F.array_except("of_center", "own"))
     found = divided.join(centers, "center").join(classes, "class").select(
-        "center", "class", "component", "away", (F.size("own") - F.size("of_center")).alias("surplus"), differing.alias("differing")
+        "center", "class", "component", "away", F.size("own").alias("n"), F.size("of_center").alias("n_center"), differing.alias("differing")
     )
-    common = F.expr(f"({100 + percent} * size(differing) - {100 - percent} * surplus) div {2 * (100 + percent)}")
-    return found.select("center", "class", "component", "away", "differing", (F.size("differing") - common).cast("int").alias("looked_up"))
+    common = F.expr(f"({100 + percent} * size(differing) - {100 - percent} * (n - n_center)) div {2 * (100 + percent)}")
+    return found.select("center", "class", "component", "away", "n", "differing", (F.size("differing") - common).cast("int").alias("looked_up"))
 
 
-def _across(apart: DataFrame) -> DataFrame:
-    """Pairs of different components that share a difference from their center."""
-    some = F.slice("differing", F.lit(1), F.col("looked_up"))
-    left = apart.select("center", F.col("class").alias("x"), F.col("component").alias("in_x"), F.explode(some).alias("shingle"))
-    right = apart.where("away").select(
-        "center", F.col("class").alias("y"), F.col("component").alias("in_y"), F.explode("differing").alias("shingle")
+def _across(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that share enough differences from their center.
+
+    All classes of a center list their differences in the same order. From the first common
+    one on, both lists must be long enough to hold as many as similar sets have in common.
+    """
+    def listed(rows: DataFrame, differing: Column, side: str) -> DataFrame:
+        return rows.select("center", F.struct("class", "component", "n", F.size("differing").alias("d")).alias(side), F.posexplode(differing).alias(f"at_{side}", "shingle"))
+
+    left = listed(apart, F.slice("differing", F.lit(1), F.col("looked_up")), "x")
+    right = listed(apart.where("away"), F.col("differing"), "y")
+    enough = F.expr(
+        f"{2 * (100 + percent)} * least(x.d - at_x, y.d - at_y) >= {100 + percent} * (x.d + y.d) - {100 - percent} * (x.n + y.n)"
     )
-    joined = left.join(right, ["center", "shingle"]).where("in_x != in_y")
-    return joined.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    same = (left["center"] == right["center"]) & (left["shingle"] == right["shingle"])
+    joined = left.join(right, same & (F.col("x.component") != F.col("y.component")) & enough)
+    return joined.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
