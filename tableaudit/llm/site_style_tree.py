@@ -7,7 +7,7 @@ from page to page is content. Branches of low importance are cut from each page.
 
 Markup that states its purpose is taken at its word: an ``article`` or ``main`` element is
 content even if many pages repeat it, and navigation, forms, adverts, reader comments
-and the like are not, even if they differ on each page. The tree decides on the rest,
+and the like are not, even if they differ on each page, unless they hold the article. The tree decides on the rest,
 and on all of a page that has neither ``article`` nor ``main``.
 """
 
@@ -32,7 +32,7 @@ LEAST_PAGES = 4
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[a-zA-Z/!?][^>]*>""", re.S
 )
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 #: Elements whose text is never shown as text of the page.
 UNSEEN = frozenset("script style noscript template head title svg iframe object select button textarea canvas audio video math".split())
@@ -52,6 +52,10 @@ ASIDE_WORDS = frozenset(
 )
 
 
+#: Words that make a name tell an element's state ("has-sidebar", "comments-open"), not its purpose.
+STATE_WORDS = frozenset("has have no not with without is are open opened closed enabled disabled allowed on off free".split())
+
+
 @dataclass
 class Block:
     path: str
@@ -59,30 +63,81 @@ class Block:
     in_article: bool
 
 
-def _aside(tag: str, attributes: str, in_article: bool) -> bool:
+@dataclass
+class Element:
+    tag: str
+    name: str
+    #: Number of the element around it.
+    parent: int
+    in_article: bool
+    hidden: bool
+    #: Whether its markup names it as something other than the article.
+    aside: bool
+    #: Characters of visible text right in it, later also of the elements in it.
+    size: int = 0
+
+
+def _attributes(text: str) -> dict[str, str]:
+    """Attributes by their full names in lower case; the first of equal names counts."""
+    found: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), unescape(value.strip("\"'")))
+    return found
+
+
+def _aside(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     if tag in ASIDE or tag == "header" and not in_article:
         return True
-    for name, value in _ATTRIBUTE.findall(attributes):
-        if name.lower() == "hidden":
-            return True
-        words = set(re.split(r"[^a-z0-9]+", value.lower()))
-        if words & ASIDE_WORDS or not in_article and words & {"header", "masthead"}:
+    if tag in ("html", "body", "main", "article"):
+        return False
+    for name in " ".join(attributes.get(a, "") for a in ("class", "id", "role")).lower().split():
+        words = set(re.split(r"[^a-z0-9]+", name))
+        if not words & STATE_WORDS and (words & ASIDE_WORDS or not in_article and words & {"header", "masthead"}):
             return True
     return False
 
 
+def _left_out(elements: list[Element]) -> list[bool]:
+    """For each element, whether it lies in a hidden branch or in one beside the article.
+
+    A branch marked as something else holds the article after all if the page's first
+    ``article`` or ``main`` element is in it, or most of the page's text while no
+    such element outside has a tenth of it.
+    """
+    # Elements stand in the order of their opening tags, so each branch is a range of them.
+    last = list(range(len(elements)))
+    for i in range(len(elements) - 1, 0, -1):
+        parent = elements[i].parent
+        last[parent] = max(last[parent], last[i])
+        elements[parent].size += elements[i].size
+    articles = [i for i, e in enumerate(elements) if e.tag in ("article", "main") and e.size]
+    total = elements[0].size
+
+    def holds_article(i: int) -> bool:
+        if articles and i <= articles[0] <= last[i]:
+            return True
+        return 2 * elements[i].size > total and not any((a > last[i] or last[a] < i) and 10 * elements[a].size >= total for a in articles)
+
+    out: list[bool] = []
+    for i, e in enumerate(elements):
+        out.append(e.hidden or i > 0 and out[e.parent] or e.aside and not holds_article(i))
+    return out
+
+
 def blocks(html: str) -> list[Block]:
     """The page's visible blocks of text in order, without branches marked as something else."""
-    found: list[Block] = []
-    # Open block elements: name, whether it is left out, whether it is in an article.
-    stack: list[tuple[str, bool, bool]] = []
+    found: list[tuple[int, str, str]] = []
+    elements = [Element("", "", 0, False, False, False)]
+    # Numbers of the open block elements.
+    stack = [0]
     text: list[str] = []
 
     def end_block() -> None:
-        words = "".join(text).split()
+        words = " ".join("".join(text).split())
         text.clear()
-        if words and not (stack and stack[-1][1]):
-            found.append(Block("/".join(s[0] for s in stack), " ".join(words), bool(stack) and stack[-1][2]))
+        if words:
+            found.append((stack[-1], "/".join(elements[i].name for i in stack[1:]), words))
+            elements[stack[-1]].size += 0 if elements[stack[-1]].hidden else len(words)
 
     at, size = 0, len(html)
     while at < size:
@@ -104,18 +159,23 @@ def blocks(html: str) -> list[Block]:
         elif tag in BLOCKS:
             end_block()
             if closing:
-                depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0].partition(".")[0] == tag), None)
+                depth = next((i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].tag == tag), None)
                 if depth is not None:
                     del stack[depth:]
             elif tag != "hr":
-                while stack and tag in CLOSED_BY_NEXT.get(stack[-1][0].partition(".")[0], ()):
+                while elements[stack[-1]].tag in CLOSED_BY_NEXT and tag in CLOSED_BY_NEXT[elements[stack[-1]].tag]:
                     stack.pop()
-                _, out, inside = stack[-1] if stack else ("", False, False)
-                names = [v.strip("\"' ") for n, v in _ATTRIBUTE.findall(attributes) if n.lower() == "class"]
-                name = ".".join([tag, *" ".join(names).split()])
-                stack.append((name, out or _aside(tag, attributes, inside), inside or tag in ("article", "main")))
+                outer = elements[stack[-1]]
+                inside = outer.in_article
+                known = _attributes(attributes)
+                name = ".".join([tag, *known.get("class", "").split()])
+                elements.append(
+                    Element(tag, name, stack[-1], inside or tag in ("article", "main"), outer.hidden or "hidden" in known, _aside(tag, known, inside))
+                )
+                stack.append(len(elements) - 1)
     end_block()
-    return found
+    out = _left_out(elements)
+    return [Block(path, words, elements[i].in_article) for i, path, words in found if not out[i]]
 
 
 def _undecided(html: str) -> list[Block]:

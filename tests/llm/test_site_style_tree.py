@@ -1,6 +1,6 @@
 """Main texts of small invented sites."""
 
-from tableaudit.llm.site_style_tree import page_texts
+from tableaudit.llm.site_style_tree import main_text, page_texts
 
 MENU = '<nav><a href="/a">Home</a> <a href="/b">News</a></nav>'
 
@@ -33,5 +33,21 @@ def test_branches_that_a_site_repeats_are_cut(spark):
     assert _texts(spark, pages) == [f"Story {i}\nMore {i * 7}" for i in range(12)] + ["Only page"]
 
 
+def test_a_word_in_a_tag_does_not_cut_the_article():
+    text = "<p>The long story of this page</p>"
+    for page in (
+        f'<body class="post has-sidebar"><article>{text}</article></body>',
+        f'<body class="search">{text}</body>',
+        f'<div class="comments-open"><main>{text}</main></div>',
+        f'<article class="related post">{text}</article>',
+        f'<article style="overflow:hidden" data-role="menu">{text}</article>',
+        f'<div aria-hidden="false">{text}</div>',
+        f'<form class="search">{text}</form><nav>Home</nav>',
+        f'<article>{text}</article><div class="comments"><article>{"Nice. " * 10}</article></div>',
+        f'<article>{text}</article><div hidden><p>{"Unseen. " * 10}</p></div>',
+    ):
+        assert main_text(page, None) == "The long story of this page", page
+
+
 def test_empty_table(spark):
     assert page_texts(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
