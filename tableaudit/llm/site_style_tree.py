@@ -3,12 +3,13 @@
 Pages of one site share a layout. Merging their element trees shows, for each branch, how
 many contents and child layouts it has over the site's pages. What is the same on every
 page (menus, notices, copyright lines) has no entropy and little importance; what differs
-from page to page is content. Branches of low importance are cut from each page.
+from page to page is content. Branches of low importance are cut from each page, and so
+is a single block whose text nearly every page repeats in that branch.
 
-Markup that states its purpose is taken at its word: an ``article`` or ``main`` element is
-content even if many pages repeat it, and navigation, forms, adverts, reader comments
-and the like are not, even if they differ on each page, unless they hold the article. The tree decides on the rest,
-and on all of a page that has neither ``article`` nor ``main``.
+An ``article`` or ``main`` element around a branch adds to its importance, but neither
+saves what the whole site repeats nor hides what stands beside it. Navigation, forms,
+adverts, reader comments and the like differ from page to page as well, so they are told
+by their markup, unless the branch holds the page's article.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -28,6 +30,8 @@ from tableaudit.llm.url_rules import url_host
 #: Branches below this importance (0 to 1) are cut, on sites with enough pages to tell.
 LEAST_IMPORTANCE = 0.3
 LEAST_PAGES = 4
+#: What an ``article`` or ``main`` element adds to the importance of the branches in it.
+ARTICLE_HINT = 0.2
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[a-zA-Z/!?][^>]*>""", re.S
@@ -178,53 +182,61 @@ def blocks(html: str) -> list[Block]:
     return [Block(path, words, elements[i].in_article) for i, path, words in found if not out[i]]
 
 
-def _undecided(html: str) -> list[Block]:
-    """Blocks whose markup doesn't tell whether they belong to the main text."""
-    all_blocks = blocks(html)
-    return [] if any(b.in_article for b in all_blocks) else all_blocks
+def _key(*parts: str) -> int:
+    """A number for a branch, or for a text in it, that is the same in every process."""
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
 def low_branches(pages: DataFrame) -> DataFrame:
-    """``(host, paths)``: the branches of each site's style tree that hold no content of its own.
+    """``(host, keys)``: the branches of each site's style tree that hold no content of its own.
 
     A branch's importance is the mean of two entropies over the site's pages, that of its
-    contents and that of its layouts, each divided by its largest possible value.
+    contents and that of its layouts, each divided by its largest possible value. The
+    importance of one text in a branch is the share of the branch's pages without it.
+    Pages with the same text count once.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                branches: dict[str, list[str]] = {}
-                for block in _undecided(html or ""):
-                    branches.setdefault(block.path, []).append(block.text)
-                rows += [(host, path, "\n".join(texts), len(texts)) for path, texts in branches.items()]
-            columns = list(zip(*rows)) or [()] * 4
-            types = [pa.string(), pa.string(), pa.string(), pa.int64()]
+                found = blocks(html or "")
+                page = _key(*(b.text for b in found))
+                branches: dict[str, list[Block]] = {}
+                for block in found:
+                    branches.setdefault(block.path, []).append(block)
+                for path, held in branches.items():
+                    branch, hint = _key(path), ARTICLE_HINT * held[0].in_article
+                    rows.append((host, branch, hint, "layout", len(held), page))
+                    rows.append((host, branch, hint, "content", _key(*(b.text for b in held)), page))
+                    rows += [(host, branch, hint, "text", key, page) for key in {_key(path, b.text) for b in held}]
+            columns = list(zip(*rows)) or [()] * 6
+            types = [pa.string(), pa.int64(), pa.float64(), pa.string(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], names=["host", "path", "content", "layout"]
+                [pa.array(c, t) for c, t in zip(columns, types)], names=["host", "branch", "hint", "of", "value", "page"]
             )
 
-    nodes = pages.mapInArrow(run, "host string, path string, content string, layout long").select(
-        "host", "path", F.xxhash64("content").alias("content"), "layout"
+    nodes = pages.mapInArrow(run, "host string, branch long, hint double, of string, value long, page long")
+    node = ["host", "branch", "hint", "of", "value"]
+    counts = nodes.distinct().groupBy(node).agg(F.count("*").alias("n"))
+    # Rarer texts are never of low importance.
+    counts = settle(pages.sparkSession, counts.where((F.col("of") != "text") | (F.col("n") > (1 - LEAST_IMPORTANCE) * LEAST_PAGES)), "style-tree-counts")
+    entropy = counts.where("of != 'text'").groupBy("host", "branch", "hint", "of").agg(
+        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("weighted")
+    ).where(F.col("pages") >= LEAST_PAGES)
+    branches = entropy.groupBy("host", "branch", "hint").agg(
+        F.first("pages").alias("pages"), F.avg(1 - F.col("weighted") / (F.col("pages") * F.log("pages"))).alias("importance")
     )
-    kinds = nodes.select("host", "path", F.explode(F.array(F.struct(F.lit("content").alias("of"), F.col("content").alias("value")), F.struct(F.lit("layout").alias("of"), F.col("layout").alias("value")))).alias("kind"))
-    counts = kinds.groupBy("host", "path", "kind").count()
-    entropy = counts.groupBy("host", "path", "kind.of").agg(
-        F.sum("count").alias("pages"), F.sum(F.col("count") * F.log("count")).alias("weighted")
-    ).select("host", "path", "pages", (1 - F.col("weighted") / (F.col("pages") * F.log("pages"))).alias("entropy"))
-    importance = entropy.where(F.col("pages") >= LEAST_PAGES).groupBy("host", "path").agg(F.avg("entropy").alias("importance"))
-    return importance.where(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_list("path").alias("paths"))
+    low = branches.where(F.col("importance") + F.col("hint") < LEAST_IMPORTANCE).select("host", F.col("branch").alias("key"))
+    texts = counts.where("of = 'text'").join(branches.select("host", "branch", "pages"), ["host", "branch"])
+    repeated = texts.where(1 - F.col("n") / F.col("pages") + F.col("hint") < LEAST_IMPORTANCE).select("host", F.col("value").alias("key"))
+    return low.union(repeated).groupBy("host").agg(F.collect_list("key").alias("keys"))
 
 
-def main_text(html: str, low_paths: list[str] | None) -> str:
+def main_text(html: str, low: list[int] | None) -> str:
     """The page's main text, one line for each block."""
-    found = blocks(html)
-    articles = [b for b in found if b.in_article]
-    if articles:
-        return "\n".join(b.text for b in articles)
-    low = set(low_paths or ())
-    return "\n".join(b.text for b in found if b.path not in low)
+    keys = set(low or ())
+    return "\n".join(b.text for b in blocks(html) if not keys or _key(b.path) not in keys and _key(b.path, b.text) not in keys)
 
 
 def page_texts(
@@ -244,13 +256,13 @@ def page_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h or "", p) for h, p in zip(batch.column("html").to_pylist(), batch.column("paths").to_pylist())]
+            texts = [main_text(h or "", p) for h, p in zip(batch.column("html").to_pylist(), batch.column("keys").to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                 names=["id", "url", "text", "n_chars"],
             )
 
-    found = rows.join(low, "host", "left").select("id", "url", "html", "paths")
+    found = rows.join(low, "host", "left").select("id", "url", "html", "keys")
     return found.mapInArrow(run, f"id {kind}, url string, text string, n_chars long").withColumnsRenamed(
         {"id": id_column, "url": url_column}
     )

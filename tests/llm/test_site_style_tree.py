@@ -33,6 +33,20 @@ def test_branches_that_a_site_repeats_are_cut(spark):
     assert _texts(spark, pages) == [f"Story {i}\nMore {i * 7}" for i in range(12)] + ["Only page"]
 
 
+def test_the_tree_also_judges_pages_with_articles(spark):
+    pages = [
+        (
+            f"https://site.org/{i}",
+            f"<div class=text><p>Story {i}</p><p>More {i * 7}</p></div><article class=card>See what else is new</article>"
+            f"<article><p>Part {i}</p><p>Write to us now</p></article>",
+        )
+        for i in range(12)
+    ]
+    # Copies of a page don't make its text one that the site repeats.
+    pages += [("https://copies.org/", "<article><p>Same story</p></article>")] * 6
+    assert _texts(spark, pages) == [f"Story {i}\nMore {i * 7}\nPart {i}" for i in range(12)] + ["Same story"] * 6
+
+
 def test_a_word_in_a_tag_does_not_cut_the_article():
     text = "<p>The long story of this page</p>"
     for page in (
