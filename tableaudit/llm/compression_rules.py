@@ -2,7 +2,8 @@
 
 A text that zstandard shrinks far more than prose repeats itself; one that it
 hardly shrinks is noise. Both are judged on the whole text and on fixed chunks
-of it, so that one bad stretch of a long text counts too. Short texts compress
+of it, so that one bad stretch of a long text counts too. The last chunk ends with the
+text and may overlap the one before. Short texts compress
 worse for any content, so every limit belongs to a range of lengths.
 
 A null text counts as empty. Empty texts have no words and fail the base rules.
@@ -59,10 +60,12 @@ def judge(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple:
     repeats = repeated_words(words)
     failed = n_words < 50 or 100 * repeats > 50 * n_words
     ratio = len(compressor.compress(text)) / len(text) if text else 0.0
-    whole = [c for c in (text[i : i + CHUNK_BYTES] for i in range(0, len(text), CHUNK_BYTES)) if len(c) == CHUNK_BYTES]
+    starts = list(range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES))
+    if starts and len(text) % CHUNK_BYTES:
+        starts.append(len(text) - CHUNK_BYTES)
     low, high = CHUNK_BAND
-    outside = sum(not low * CHUNK_BYTES <= len(compressor.compress(c)) <= high * CHUNK_BYTES for c in whole)
-    bad_chunks = outside / len(whole) if whole else 0.0
+    outside = sum(not low * CHUNK_BYTES <= len(compressor.compress(c)) <= high * CHUNK_BYTES for c in (text[i : i + CHUNK_BYTES] for i in starts))
+    bad_chunks = outside / len(starts) if starts else 0.0
     _, least, most = next(b for b in BANDS if len(text) >= b[0])
     return (
         n_words,

@@ -39,3 +39,12 @@ def test_statistics_and_verdicts(spark):
     assert all(rows[i].kept for i in range(len(clean)))
     assert not rows[len(clean)].kept
     assert compression_verdicts(docs.limit(0)).collect() == []
+
+
+def test_the_end_of_a_text_is_judged(spark):
+    advert = "Buy now, only today! "  # Made up for the test.
+    start = prose(random.Random(6), 4000)[:8192]
+    docs = spark.createDataFrame([(0, start + (advert * 200)[:4080]), (1, start + prose(random.Random(7), 2000)[:4080])], "doc_id long, text string")
+    rows = {r.doc_id: r for r in compression_verdicts(docs).collect()}
+    assert not rows[0].base_failed and abs(rows[0].bad_chunks - 1 / 3) < 1e-9 and not rows[0].kept
+    assert rows[1].kept and rows[1].bad_chunks == 0
