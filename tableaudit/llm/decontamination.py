@@ -7,7 +7,9 @@
    and common phrases join nothing.
 3. A second pass joins documents and items on the seeds, and Smith-Waterman alignment
    scores the words around them. Changed, missing and added words lower the score a
-   little; a chance match of a few words stays far below the threshold.
+   little; a chance match of a few words stays far below the threshold. A part of an item
+   counts however long the item is, if so many of its words stand nearly unchanged in
+   a row that chance is ruled out.
 
 The benchmark is the small side. It is sent to the workers in blocks of bounded size, and
 a larger benchmark takes more passes.
@@ -35,16 +37,23 @@ BLOCK_BYTES = 8 << 20
 MATCH, MISMATCH, GAP = 2, -1, 1
 #: Chance matches stay below 0.2 and copies with a tenth of the words changed above 0.7.
 LEAST_SCORE = 0.4
+#: Score from which a copied part counts, that of a dozen words in a row. Chance matches are
+#: full of gaps and changes, so these cost more here.
+PART_SCORE, PART_PENALTY = 24, 3
 
 
-def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """Score of the best local alignment, and the place in ``text`` after its last word."""
-    steps = GAP * np.arange(len(text) + 1)
+def align(item: np.ndarray, text: np.ndarray, penalty: int = 1) -> tuple[int, int]:
+    """Score of the best local alignment, and the place in ``text`` after its last word.
+
+    Changed, missing and added words cost ``penalty`` times as much as usual.
+    """
+    mismatch, gap = MISMATCH * penalty, GAP * penalty
+    steps = gap * np.arange(len(text) + 1)
     row = np.zeros(len(text) + 1, np.int64)
     best, end = 0, 0
     for word in item:
-        new = np.maximum(row - GAP, 0)
-        np.maximum(new[1:], row[:-1] + np.where(text == word, MATCH, MISMATCH), out=new[1:])
+        new = np.maximum(row - gap, 0)
+        np.maximum(new[1:], row[:-1] + np.where(text == word, MATCH, mismatch), out=new[1:])
         row = np.maximum.accumulate(new + steps) - steps
         at = int(row.argmax())
         if row[at] > best:
@@ -61,7 +70,7 @@ class Seeds:
     ids: list[int]
 
     def matches(self, text: np.ndarray, least: float) -> Iterator[tuple[int, float, int, int]]:
-        """Item id, score and word span of the best alignment with each item that reaches ``least``."""
+        """Item id, score and word span of the best alignment with each item that reaches ``least`` or is a sure part of it."""
         grams = shingles(text, SEED_WORDS)
         low, high = np.searchsorted(self.grams, grams), np.searchsorted(self.grams, grams, "right")
         hits = np.flatnonzero(high > low)
@@ -81,10 +90,14 @@ class Seeds:
             item, n = int(items[a]), int(size[a])
             begin = max(0, int(start[a]) - n // 2)
             region = text[begin : int(start[b - 1]) + n + n // 2]
+            penalty = 1
             score, end = align(self.words[item], region)
+            if score < least * MATCH * n and score >= PART_SCORE:
+                penalty = PART_PENALTY
+                score, end = align(self.words[item], region, penalty)
             share = score / (MATCH * n)
-            if share >= least and share > found.get(item, (0.0,))[0]:
-                _, length = align(self.words[item][::-1], region[:end][::-1])
+            if (share >= least or score >= PART_SCORE) and share > found.get(item, (0.0,))[0]:
+                _, length = align(self.words[item][::-1], region[:end][::-1], penalty)
                 found[item] = (share, begin + end - length, begin + end)
         for item, (share, begin, end) in found.items():
             yield self.ids[item], share, begin, end
@@ -152,7 +165,8 @@ def contaminated_documents(
 ) -> DataFrame:
     """``(id, item_id, score, first_word, end_word)``: the items found in each document.
 
-    The score is the alignment's, as a share of what the unchanged item would reach; each
+    The score is the alignment's, as a share of what the unchanged item would reach. It is
+    at least ``least_score``, or less for a part of a dozen words or more in a row. Each
     document and item have one row, that of the best place. Items and documents without
     text match nothing. Repeated documents are reported once each, repeated items too.
     """

@@ -49,3 +49,17 @@ def test_items_are_found_exact_and_edited(spark):
     assert contaminated_documents(frame, tests.limit(0)).count() == 0
     assert drop_contaminated(frame, tests.limit(0)).count() == len(rows)
     assert contaminated_documents(frame.limit(0), tests).count() == 0
+
+
+def test_parts_of_long_items_are_found(spark):
+    rng = random.Random(12)
+    text = lambda n: [f"w{rng.randrange(500)}" for _ in range(n)]
+    items = [text(59), text(300)]
+    edited = [("other" if k % 10 == 7 else w) for k, w in enumerate(items[1][50:110])]
+    docs = [text(40) + items[0][20:43] + text(40), text(90) + items[1][150:250] + text(9), text(30) + edited, items[1][7:13] + text(400), text(3000)]
+    frame = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.first_word, r.end_word) for r in contaminated_documents(frame, tests).collect()}
+    assert got.keys() == {(0, 0), (1, 1), (2, 1)}
+    assert got[0, 0] == (40, 63) and got[1, 1] == (90, 190)
+    assert sorted(r.doc_id for r in drop_contaminated(frame, tests).collect()) == [3, 4]
