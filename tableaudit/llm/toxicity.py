@@ -1,9 +1,10 @@
 """Toxicity of texts by compression distance.
 
-Two zstandard dictionaries are trained. The toxic one holds phrases that toxic texts say
-far more often than others, and the ordinary one the parts of such phrases that
-ordinary texts say as well. A window of text that is toxic then takes fewer bytes with
-the toxic dictionary, and other windows take the same with both. A document's score rises with
+Two zstandard dictionaries are trained, each on the texts of its own class. The toxic one
+holds phrases that toxic texts say far more often than others, also rare ones. The
+ordinary one holds what ordinary texts say far more often, and the parts of toxic phrases
+that they say as well. A window of text that is toxic then takes fewer bytes with the
+toxic dictionary, and other windows don't. A document's score rises with
 the largest gain of its windows and with the number of windows that gain; how it
 does is fitted to labelled documents.
 
@@ -32,16 +33,18 @@ WINDOW_BYTES, STEP_BYTES = 128, 112
 FILLER = b"\n" * 200
 GRAM_BYTES = 5
 SHORTEST_MATCH = 6
+#: A gram found after fewer different grams than this may be chance.
+LEAST_CONTEXTS = 4
 #: Bytes that the toxic dictionary must save in a window.
 LEAST_GAIN = 3
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
-def _grams(text: bytes) -> np.ndarray:
-    """Every run of ``GRAM_BYTES`` bytes as a number."""
+def _grams(text: bytes, size: int = GRAM_BYTES) -> np.ndarray:
+    """Every run of ``size`` bytes, at most 8, as a number."""
     values = np.frombuffer(text, np.uint8).astype(np.uint64)
-    out = np.zeros(max(0, len(values) - GRAM_BYTES + 1), np.uint64)
-    for k in range(GRAM_BYTES):
+    out = np.zeros(max(0, len(values) - size + 1), np.uint64)
+    for k in range(size):
         out = (out << np.uint64(8)) | values[k : k + len(out)]
     return out
 
@@ -61,47 +64,52 @@ def _contexts(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def distinctive_phrases(own: Sequence[bytes], other: Sequence[bytes], size: int, ratio: float = 10.0) -> bytes:
     """What ``own`` texts say far more often than ``other`` ones, most frequent last, up to ``size`` bytes.
 
-    A gram is distinctive if it follows many different grams in the own texts, at least
-    one in a hundred texts, and ``ratio`` times as many a text as in the others. A phrase
-    starts with the most frequent gram that no phrase holds yet; grams far rarer than
-    the first one are left out.
+    A gram is distinctive if it follows several different grams in the own texts, and
+    ``ratio`` times as many a text as in the others. A phrase starts with the most
+    frequent gram that no phrase holds yet.
     """
     grams, found = _contexts(own)
     theirs, their_found = _contexts(other)
     at = np.minimum(np.searchsorted(theirs, grams), len(theirs) - 1)
     elsewhere = np.where(theirs[at] == grams, their_found[at], 0) + 1
-    chosen = (found >= max(4, len(own) / 100)) & (found / len(own) >= ratio * elsewhere / len(other))
+    chosen = (found >= LEAST_CONTEXTS) & (found / len(own) >= ratio * elsewhere / len(other))
     support = {int(g).to_bytes(GRAM_BYTES, "big"): int(n) for g, n in zip(grams[chosen], found[chosen])}
-    frequent = 0.12 * max(support.values(), default=0)
-    support = {g: n for g, n in support.items() if n >= frequent}
-    joined, phrases, held = b"\0".join(own), [], 0
+    joined, phrases, held = b"\0".join(own), [], b""
     for gram in sorted(support, key=lambda g: (-support[g], g)):
-        if held >= size:
+        if len(held) >= size:
             break
-        if not any(gram in phrase for phrase in phrases):
+        if gram not in held:
             phrases.append(_grown(gram, joined))
-            held += len(phrases[-1]) + 1
+            held += phrases[-1] + b"\0"
     return b"\0".join(reversed(phrases))
 
 
 def phrases_in_both(dictionary: bytes, texts: Sequence[bytes], share: float = 0.001) -> bytes:
     """The parts of a dictionary, of the shortest matched length on, that some of ``texts`` say too."""
-    least = max(1, share * len(texts))
-    n = len(dictionary) - SHORTEST_MATCH + 1
-    common = [sum(dictionary[i : i + SHORTEST_MATCH] in t for t in texts) > least for i in range(n)]
+    own = _grams(dictionary, SHORTEST_MATCH)
+    if len(own) == 0:
+        return b""
+    known = np.unique(own)
+    said = np.zeros(len(known), np.int64)
+    for text in texts:
+        found = _grams(text, SHORTEST_MATCH)
+        at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+        said[np.unique(at[known[at] == found])] += 1
+    common = said[np.searchsorted(known, own)] > max(1, share * len(texts))
     edges = np.flatnonzero(np.diff(np.concatenate(([False], common, [False])).astype(int)))
     return b"\0".join(dictionary[a : b + SHORTEST_MATCH - 1] for a, b in zip(edges[::2], edges[1::2]))
 
 
 def _grown(phrase: bytes, text: bytes, share: float = 0.7, seen: int = 200, longest: int = 24) -> bytes:
     """The phrase with the bytes that nearly always stand next to it, going by its first places in ``text``."""
+    places = [m.start() for m in islice(re.finditer(re.escape(phrase), text), seen)]
     for side in (0, 1):
         while len(phrase) < longest:
-            places = [m.start() for m in islice(re.finditer(re.escape(phrase), text), seen)]
-            beside = Counter(text[p + len(phrase) : p + len(phrase) + 1] if side else text[max(0, p - 1) : p] for p in places)
-            byte, count = beside.most_common(1)[0]
+            beside = [text[p + len(phrase) : p + len(phrase) + 1] if side else text[max(0, p - 1) : p] for p in places]
+            byte, count = Counter(beside).most_common(1)[0]
             if byte in (b"", b"\0") or count < share * len(places):
                 break
+            places = [p if side else p - 1 for p, b in zip(places, beside) if b == byte]
             phrase = phrase + byte if side else byte + phrase
     return phrase
 
@@ -113,7 +121,7 @@ class CompressionClassifier:
     weights: np.ndarray
 
     @classmethod
-    def train(cls, texts: Sequence[bytes], labels: Sequence[int], share: float, size: int = 1024) -> CompressionClassifier:
+    def train(cls, texts: Sequence[bytes], labels: Sequence[int], share: float, size: int = 8192) -> CompressionClassifier:
         """Fit to texts labelled 1 (toxic) or 0, where ``share`` of all texts are toxic.
 
         Without texts of both labels, every score is that share.
@@ -124,15 +132,16 @@ class CompressionClassifier:
         if not toxic or not ordinary:
             return cls(b"", b"", np.append(np.zeros(5), np.log(share / (1 - share))))
         phrases = distinctive_phrases(toxic, ordinary, size)
+        usual = distinctive_phrases(ordinary, toxic, size) + b"\0" + phrases_in_both(phrases, ordinary)
         # Zstandard finds no match that starts in a dictionary's last bytes.
-        model = cls(phrases + bytes(16), phrases_in_both(phrases, ordinary) + bytes(16), np.zeros(6))
+        model = cls(phrases + bytes(16), usual + bytes(16), np.zeros(6))
         model.weights = fit_logistic(model.features(texts), np.array(labels, float))
         model.weights[-1] += log_odds_shift(share, labels)
         return model
 
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         parameters = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_BTOPT, min_match=SHORTEST_MATCH, window_log=12, hash_log=10, chain_log=10, search_log=5,
+            strategy=zstandard.STRATEGY_BTOPT, min_match=SHORTEST_MATCH, window_log=15, hash_log=13, chain_log=14, search_log=5,
             target_length=32, write_content_size=False, write_checksum=False, write_dict_id=False,
         )
         made = []

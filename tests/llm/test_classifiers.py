@@ -61,6 +61,25 @@ def test_toxic_texts_unseen_in_training_are_found(spark):
     assert toxicity_scores(docs.limit(0), model).collect() == []
 
 
+def test_rare_toxic_terms_are_found():
+    rng = random.Random(10)
+    # Made-up words; each is half as frequent as the one of half its rank.
+    terms = ["".join(rng.choice("bcdfghjklmnqwxyz") + rng.choice("aeiouy") for _ in range(5)) for _ in range(60)]
+
+    def corpus(n, known):
+        texts = []
+        for i in range(n):
+            words = prose(rng, rng.randint(20, 200)).split()
+            for _ in range(2 * (i % 3 == 0)):
+                words.insert(rng.randrange(len(words)), rng.choices(known, [1 / (terms.index(t) + 1) for t in known])[0])
+            texts.append(" ".join(words).encode())
+        return texts, [int(i % 3 == 0) for i in range(n)]
+
+    model = CompressionClassifier.train(*corpus(3000, terms), 1 / 3)
+    texts, labels = corpus(300, terms[20:])
+    assert np.mean((model.scores(texts) >= 0.3) == labels) > 0.95
+
+
 def test_poor_texts_unseen_in_training_are_found(spark):
     rng = random.Random(9)
     texts, labels = quality_corpus(rng, 600)
