@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tableaudit.llm.compression_rules import compression_verdicts
 from tableaudit.llm.decontamination import contaminated_documents
+from tableaudit.llm.language_model import text_scores
+from tableaudit.llm.language_model import train as train_language_model
 from tableaudit.llm.logistic import in_holdout, labelled_sample
 from tableaudit.llm.minhash_dedup import near_duplicates
 from tableaudit.llm.packing import pack_documents
@@ -101,3 +103,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each crawled page as plain text."""
     return page_texts(read_table(spark, data_dir, "pages"))
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a language model of four fifths of the documents finds each document's words."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    model = train_language_model(spark, documents.where(~held_out))
+    return text_scores(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
