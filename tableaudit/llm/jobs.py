@@ -23,6 +23,7 @@ from tableaudit.llm.quality_cnn import quality_scores
 from tableaudit.llm.quality_cnn import train as train_quality
 from tableaudit.llm.site_style_tree import page_texts
 from tableaudit.llm.suffix_dedup import without_repeats
+from tableaudit.llm.token_alignment import aligned_tokens, link_support
 from tableaudit.llm.token_counts import token_counts
 from tableaudit.llm.toxicity import CompressionClassifier, toxicity_scores
 from tableaudit.llm.url_rules import judge_urls, rule_table
@@ -114,3 +115,15 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies lie side by side in each document, and how usual their links are."""
+    aligned = aligned_tokens(
+        read_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("n_left") > 0, F.sha2("groups", 256)).otherwise("")
+    return link_support(spark, aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"),
+        "n_groups", "n_links", "n_best", "count_sum", "groups_sha256",
+    )
