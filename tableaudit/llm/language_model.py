@@ -25,14 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableaudit.llm import mapped_counts as mc
-from tableaudit.llm.frames import text_bytes
+from tableaudit.llm.frames import sliced, text_bytes
 from tableaudit.llm.words import blocks, mix, word_hashes
 
 #: The end of a text has this hash; a word that had it would count as an end.
 END = np.uint64(0x9D5C0F5B3A7E1C42)
 #: Each part of the model comes from about this much text.
-PART_BYTES = 1 << 26
-BLOCK_BYTES = 1 << 23
+PART_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 21
+#: Texts that a task takes from a batch at once.
+TEXTS = 500
 HALF = np.uint64(32)
 
 
@@ -137,7 +139,7 @@ def train(spark: SparkSession, docs: DataFrame, text_column: str = "text") -> Pa
     model = PairModel(folder, 1 + size // PART_BYTES, 0, 0, 0, none, none, (0, 0, 0))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return mc.counted_blocks((h for b in batches for h, _ in _tokens(text_bytes(b))), model.word_part)
+        return mc.counted_blocks((h for b in sliced(batches, TEXTS) for h, _ in _tokens(text_bytes(b))), model.word_part)
 
     def save_words(blocks: pa.Table) -> pa.Table:
         keys, counts = mc.merged(blocks)
@@ -156,7 +158,7 @@ def train(spark: SparkSession, docs: DataFrame, text_column: str = "text") -> Pa
         offsets = model.offsets()
 
         def keys() -> Iterator[np.ndarray]:
-            for batch in batches:
+            for batch in sliced(batches, TEXTS):
                 for hashes, _ in _tokens(text_bytes(batch)):
                     distinct, which = np.unique(hashes, return_inverse=True)
                     number = model.numbered(distinct, offsets, {})[0]
@@ -229,10 +231,9 @@ def text_scores(docs: DataFrame, model: PairModel, id_column: str = "doc_id", te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = model.offsets()
-        for batch in batches:
-            if batch.num_rows:
-                columns = [np.concatenate(c) for c in zip(*model.scores(text_bytes(batch), offsets))]
-                names = [id_column, "n_tokens", "n_known", "base_score", "score"]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], names=names)
+        for batch in sliced(batches, TEXTS):
+            columns = [np.concatenate(c) for c in zip(*model.scores(text_bytes(batch), offsets))]
+            names = [id_column, "n_tokens", "n_known", "base_score", "score"]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], names=names)
 
     return rows.mapInArrow(run, f"`{id_column}` {kind}, n_tokens long, n_known long, base_score double, score double")

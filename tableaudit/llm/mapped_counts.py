@@ -22,7 +22,7 @@ from tableaudit.sources.scratch import new_run_dir
 
 BLOCKS = "part int, keys binary, counts binary"
 #: Keys a task holds before it counts and sends them.
-HELD_KEYS = 1 << 22
+HELD_KEYS = 1 << 21
 
 
 def shared_folder(spark: SparkSession, name: str, *inside: str) -> str:
