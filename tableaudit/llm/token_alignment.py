@@ -6,8 +6,9 @@ there both arrays agree at a constant shift of their indices, and exponential pr
 ever longer slices to jump over them. Where they differ, the tokens up to the next common end form one
 group, and the shift changes by its surplus. Tokens of a group are linked where their bytes overlap.
 
-A text is encoded by words, since no token of either kind reaches from a word into the space or
-line break after it. Each worker keeps the tokens of words it has seen.
+No token of either kind reaches from a word into the space or line break after it. So the words that
+a worker hasn't seen are laid end to end and aligned in one go, and a text's alignment is put together
+from those of its words.
 
 Links are counted over the whole corpus in one shuffle of packed counts, into sorted arrays that
 workers map into memory.
@@ -23,7 +24,7 @@ import base64
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,62 +32,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableaudit.llm import mapped_counts as mc
-from tableaudit.llm.frames import settle
+from tableaudit.llm.frames import settle, sliced
 from tableaudit.llm.packing import SPLIT_PATTERN
 
-#: A space or line break, other white space after it, and all up to the next space or line break after a word.
+#: White space from a space or line break on, and all up to the next space or line break after a word.
 WORD = re.compile(r"[ \n]\s*(?:\S+(?:[^\S \n]\s*)?)*")
-LONGEST_KEPT, KEPT_WORDS = 64, 300_000
+#: The same where text has no other white space.
+PLAIN_WORD = re.compile(r"[ \n]+[^ \n]*")
+OTHER_SPACE = re.compile(r"[^\S \n]")
+LONGEST_KEPT, KEPT_WORDS = 64, 200_000
+#: Texts that are looked at together, which bounds what a task holds.
+TEXTS = 250
 #: Parts of the table of links; both vocabularies are fixed, so its size has a bound.
 LINK_PARTS = 16
 
 
-class TwoTokenizers:
-    """Ids by a file of byte-level BPE ranks (left) and by a SentencePiece model (right)."""
-
-    def __init__(self, ranks_path: str, model_path: str):
-        import sentencepiece
-        import tiktoken
-
-        with open(ranks_path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.left = tiktoken.Encoding("left", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.right = sentencepiece.SentencePieceProcessor(model_file=model_path)
-        ids = range(self.right.get_piece_size())
-        pieces = [self.right.id_to_piece(i) for i in ids]
-        self.pieces = [bytes([int(p[3:5], 16)]) if self.right.is_byte(i) else p.replace("▁", " ").encode() for i, p in zip(ids, pieces)]
-        self.left_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.left_sizes[list(ranks.values())] = [len(token) for token in ranks]
-        self.right_sizes = np.array([len(piece) for piece in self.pieces])
-        self.known: dict[str, tuple[list[int], list[int]] | None] = {}
-
-    def word(self, word: str) -> tuple[list[int], list[int]] | None:
-        """Both tokens of a word with its leading white space; ``None`` if the pieces don't spell it."""
-        if word[0] == " ":
-            right = self.right.encode(word[1:]) if len(word) > 1 else [self.right.piece_to_id("▁")]
-        else:
-            right = self.right.encode(word)[1:]  # without the space that the model puts in front
-        if b"".join([self.pieces[i] for i in right]) != word.encode():
-            return None
-        return self.left.encode_ordinary(word), right
-
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """Both tokens of a space and ``text``; none if the pieces don't spell it."""
-        known, found = self.known, []
-        for word in WORD.findall(" " + text):
-            try:
-                found.append(known[word])
-            except KeyError:
-                found.append(self.word(word))
-                if len(word) <= LONGEST_KEPT:
-                    if len(known) >= KEPT_WORDS:
-                        known.clear()
-                    known[word] = found[-1]
-        if None in found:
-            return [], []
-        return list(chain.from_iterable([f[0] for f in found])), list(chain.from_iterable([f[1] for f in found]))
-
-
 def align(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int, int, int]]:
     """Stretches ``(left start, left end, right start, right end)`` from two lists of token ends.
 
@@ -96,15 +56,15 @@ def align(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int, int
     stretches, i, n = [], 0, len(left)
     shift = 0  # of the index in ``right`` against that in ``left``
     while i < n:
-        start, step = i, 1
-        while i < n and left[i : i + step] == right[i + shift : i + shift + step]:
-            i = min(i + step, n)
-            step *= 2
-        while step > 1:
-            step //= 2
-            if i < n and left[i : i + step] == right[i + shift : i + shift + step]:
+        if left[i] == right[i + shift]:
+            start, step = i, 1
+            while i < n and left[i : i + step] == right[i + shift : i + shift + step]:
                 i = min(i + step, n)
-        if i > start:
+                step *= 2
+            while step > 1 and i < n:
+                step //= 2
+                if left[i : i + step] == right[i + shift : i + shift + step]:
+                    i = min(i + step, n)
             stretches.append((start, i, start + shift, i + shift))
         if i < n:
             a, b = i, i + shift
@@ -128,14 +88,93 @@ def _links(left: Sequence[int], right: Sequence[int], stretch: tuple[int, int, i
         b += y <= x
 
 
-@lru_cache(maxsize=1)
-def _tokenizers(ranks_path: str, model_path: str) -> TwoTokenizers:
-    return TwoTokenizers(ranks_path, model_path)
+class WordAligner:
+    """Aligned words by a file of byte-level BPE ranks (left) and a SentencePiece model (right).
 
+    A word is known by its numbers of left tokens, right tokens and groups, its groups as text and its links,
+    or as ``None`` if its right pieces don't spell it.
+    """
 
-@lru_cache(maxsize=1 << 16)
-def _digits(number: int) -> str:
-    return str(number)
+    def __init__(self, ranks_path: str, model_path: str):
+        import sentencepiece
+        import tiktoken
+
+        with open(ranks_path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.left = tiktoken.Encoding("left", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.right = sentencepiece.SentencePieceProcessor(model_file=model_path)
+        ids = range(self.right.get_piece_size())
+        pieces = [self.right.id_to_piece(i) for i in ids]
+        self.pieces = [bytes([int(p[3:5], 16)]) if self.right.is_byte(i) else p.replace("▁", " ").encode() for i, p in zip(ids, pieces)]
+        self.left_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.left_sizes[list(ranks.values())] = [len(token) for token in ranks]
+        self.right_sizes = np.array([len(piece) for piece in self.pieces])
+        self.digits = [str(i) for i in range(max(len(self.left_sizes), len(self.pieces)))]
+        self.known: dict[str, tuple[int, int, int, str, bytes] | None] = {}
+
+    def learn(self, words: list[str]) -> Iterator[tuple[int, int, int, str, bytes] | None]:
+        """What is to be known of each word."""
+        joined = "".join(words)
+        left = self.left.encode_ordinary(joined)
+        right = self.right.encode("\n" + joined)[2:]  # without the space that the model puts in front
+        if b"".join([self.pieces[i] for i in right]) != joined.encode():
+            if len(words) == 1:
+                yield None
+            else:
+                yield from self.learn(words[: len(words) // 2])
+                yield from self.learn(words[len(words) // 2 :])
+            return
+        left_ends, right_ends = self.left_sizes[left].cumsum().tolist(), self.right_sizes[right].cumsum().tolist()
+        left_text, right_text = ([self.digits[i] for i in ids] for ids in (left, right))
+        groups, group_ends, of_left, of_right, link_ends = [], [], [], [], []
+        for stretch in align(left_ends, right_ends):
+            a, a_end, b, b_end = stretch
+            if a_end - a == b_end - b and left_ends[a:a_end] == right_ends[b:b_end]:
+                groups += map("|".join, zip(left_text[a:a_end], right_text[b:b_end]))
+                group_ends += left_ends[a:a_end]
+                of_left += left[a:a_end]
+                of_right += right[b:b_end]
+                link_ends += left_ends[a:a_end]
+            else:
+                groups.append(",".join(left_text[a:a_end]) + "|" + ",".join(right_text[b:b_end]))
+                group_ends.append(left_ends[a_end - 1])
+                for x, y in _links(left_ends, right_ends, stretch):
+                    of_left.append(left[x])
+                    of_right.append(right[y])
+                    link_ends.append(min(left_ends[x], right_ends[y]))
+        links = np.array([of_right, of_left], "<u4").T.tobytes()
+        word_ends = np.cumsum([0] + [len(word.encode()) for word in words])
+        cuts = (np.searchsorted(ends, word_ends, "right").tolist() for ends in (left_ends, right_ends, group_ends, link_ends))
+        for (a, b, g, n), (a_end, b_end, g_end, n_end) in pairwise(zip(*cuts)):
+            yield a_end - a, b_end - b, g_end - g, ";".join(groups[g:g_end]), links[8 * n : 8 * n_end]
+
+    def texts(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, str, bytes]]:
+        """The same of whole texts, each with a space in front."""
+        split = [(WORD if OTHER_SPACE.search(text) else PLAIN_WORD).findall(" " + text) if text else [] for text in texts]
+        if len(self.known) > KEPT_WORDS:
+            self.known.clear()
+        known = self.known
+        new = {word for words in split for word in words if word not in known}
+        # White space at the end of a text would join that of the next word.
+        last = [word for word in new if word[-1].isspace()]
+        for some in ([*new.difference(last)], *([word] for word in last)):
+            if some:
+                known.update(zip(some, self.learn(some)))
+        for words in split:
+            found = [known[word] for word in words]
+            if not found or None in found:
+                yield 0, 0, 0, "", b""
+            else:
+                n_left, n_right, n_groups, groups, links = zip(*found)
+                yield sum(n_left), sum(n_right), sum(n_groups), ";".join(groups), b"".join(links)
+        for word in new:
+            if len(word) > LONGEST_KEPT:
+                del known[word]
+
+
+@lru_cache(maxsize=1)
+def _aligner(ranks_path: str, model_path: str) -> WordAligner:
+    return WordAligner(ranks_path, model_path)
 
 
 ALIGNED = "n_left long, n_right long, n_groups long, groups string, links binary"
@@ -151,36 +190,12 @@ def aligned_tokens(docs: DataFrame, ranks_path: str, model_path: str, id_column:
     kind = rows.schema[0].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = _tokenizers(ranks_path, model_path)
-
-        def aligned(text: str | None) -> tuple[int, int, int, str, bytes]:
-            left, right = tokenizers.encode(text) if text else ([], [])
-            if not left:
-                return 0, 0, 0, "", b""
-            left_ends = tokenizers.left_sizes[left].cumsum().tolist()
-            right_ends = tokenizers.right_sizes[right].cumsum().tolist()
-            left_text, right_text = list(map(_digits, left)), list(map(_digits, right))
-            groups, of_left, of_right = [], [], []
-            for stretch in align(left_ends, right_ends):
-                a, a_end, b, b_end = stretch
-                if a_end - a == b_end - b and left_ends[a:a_end] == right_ends[b:b_end]:
-                    groups += map("|".join, zip(left_text[a:a_end], right_text[b:b_end]))
-                    of_left += left[a:a_end]
-                    of_right += right[b:b_end]
-                else:
-                    groups.append(",".join(left_text[a:a_end]) + "|" + ",".join(right_text[b:b_end]))
-                    for x, y in _links(left_ends, right_ends, stretch):
-                        of_left.append(left[x])
-                        of_right.append(right[y])
-            return len(left), len(right), len(groups), ";".join(groups), np.array([of_right, of_left], "<u4").T.tobytes()
-
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                some = batch.slice(at, 1000)
-                columns = zip(*map(aligned, some.column("text").to_pylist()))
-                types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
-                names = [id_column, "n_left", "n_right", "n_groups", "groups", "links"]
-                yield pa.RecordBatch.from_arrays([some.column(0), *map(pa.array, columns, types)], names=names)
+        aligner = _aligner(ranks_path, model_path)
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+        names = [id_column, "n_left", "n_right", "n_groups", "groups", "links"]
+        for batch in sliced(batches, TEXTS):
+            columns = zip(*aligner.texts(batch.column("text").to_pylist()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, types)], names=names)
 
     return rows.mapInArrow(run, f"`{id_column}` {kind}, {ALIGNED}")
 
@@ -206,7 +221,7 @@ def link_support(spark: SparkSession, aligned: DataFrame) -> DataFrame:
     folder = mc.shared_folder(spark, "token-links")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return mc.counted_blocks((_link_keys(b.column(0).to_pylist()) for b in batches), _link_part)
+        return mc.counted_blocks((_link_keys(b.column(0).to_pylist()) for b in sliced(batches, TEXTS)), _link_part)
 
     def save(blocks: pa.Table) -> pa.Table:
         keys, counts = mc.merged(blocks)
@@ -221,7 +236,7 @@ def link_support(spark: SparkSession, aligned: DataFrame) -> DataFrame:
 
     def support(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = {"counts": np.int64, "best": np.int64}
-        for batch in batches:
+        for batch in sliced(batches, TEXTS):
             links = batch.column("links").to_pylist()
             ends = np.cumsum([0] + [len(some) // 8 for some in links])
             distinct, which = np.unique(_link_keys(links), return_inverse=True)
