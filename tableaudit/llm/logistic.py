@@ -53,15 +53,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     """Up to ``per_class`` documents of either label (0 and 1), outside the holdout.
 
     The choice follows a hash of the id, so it is the same for any partitioning. Texts
-    longer than ``max_bytes`` are left out, which bounds what the driver holds.
+    longer than ``max_bytes`` are left out, which bounds what the driver holds. The ids are
+    chosen first, and no text is shuffled but those of the sample.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).where("label in (0, 1)").where(~in_holdout(F.col("doc_id")))
     counts = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     rows = docs.select("doc_id", "text").where(F.octet_length("text") <= max_bytes)
-    of_both = []
+    texts, of_each = [], []
     for value in (0, 1):
-        ids = known.where(F.col("label") == value)
-        of_both.append(rows.join(ids, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(per_class))
-    picked = of_both[0].union(of_both[1]).select("text", "label").collect()
+        fitting = rows.select("doc_id").join(known.where(F.col("label") == value), "doc_id", "left_semi")
+        ids = fitting.orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class).distinct()
+        # At most ``per_class`` ids, whatever the size of the tables.
+        picked = rows.join(F.broadcast(ids), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(per_class).collect()
+        texts += [row.text.encode() for row in picked]
+        of_each += [value] * len(picked)
     share = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
-    return Sample([row.text.encode() for row in picked], [row.label for row in picked], share)
+    return Sample(texts, of_each, share)
