@@ -1,11 +1,10 @@
 """Toxicity of texts by compression distance.
 
-Two zstandard dictionaries are trained, each on the texts of its own class. The toxic one
-holds phrases that toxic texts say far more often than others, also rare ones. The
-ordinary one holds what ordinary texts say far more often, and the parts of toxic phrases
-that they say as well. A window of text that is toxic then takes fewer bytes with the
-toxic dictionary, and other windows don't. A document's score rises with
-the largest gain of its windows and with the number of windows that gain; how it
+Two zstandard dictionaries are trained, each on the texts of its own class. They hold
+phrases that its texts say far more often than the others, also rare ones. A window of text
+that is toxic then takes fewer bytes with the toxic dictionary, and most others don't.
+Ordinary texts may say toxic phrases as well, but seldom. So a document's score rises with the
+largest gain of its windows, with the number of windows that gain, and with their share; how it
 does is fitted to labelled documents.
 
 Case is ignored for A-Z. Every window of a text is compressed, however long it is.
@@ -84,22 +83,6 @@ def distinctive_phrases(own: Sequence[bytes], other: Sequence[bytes], size: int,
     return b"\0".join(reversed(phrases))
 
 
-def phrases_in_both(dictionary: bytes, texts: Sequence[bytes], share: float = 0.001) -> bytes:
-    """The parts of a dictionary, of the shortest matched length on, that some of ``texts`` say too."""
-    own = _grams(dictionary, SHORTEST_MATCH)
-    if len(own) == 0:
-        return b""
-    known = np.unique(own)
-    said = np.zeros(len(known), np.int64)
-    for text in texts:
-        found = _grams(text, SHORTEST_MATCH)
-        at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-        said[np.unique(at[known[at] == found])] += 1
-    common = said[np.searchsorted(known, own)] > max(1, share * len(texts))
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], common, [False])).astype(int)))
-    return b"\0".join(dictionary[a : b + SHORTEST_MATCH - 1] for a, b in zip(edges[::2], edges[1::2]))
-
-
 def _grown(phrase: bytes, text: bytes, share: float = 0.7, seen: int = 200, longest: int = 24) -> bytes:
     """The phrase with the bytes that nearly always stand next to it, going by its first places in ``text``."""
     places = [m.start() for m in islice(re.finditer(re.escape(phrase), text), seen)]
@@ -130,11 +113,11 @@ class CompressionClassifier:
         toxic = [t for t, label in zip(lowered, labels) if label and len(t) > GRAM_BYTES]
         ordinary = [t for t, label in zip(lowered, labels) if not label and len(t) > GRAM_BYTES]
         if not toxic or not ordinary:
-            return cls(b"", b"", np.append(np.zeros(5), np.log(share / (1 - share))))
+            return cls(b"", b"", np.append(np.zeros(6), np.log(share / (1 - share))))
         phrases = distinctive_phrases(toxic, ordinary, size)
-        usual = distinctive_phrases(ordinary, toxic, size) + b"\0" + phrases_in_both(phrases, ordinary)
+        usual = distinctive_phrases(ordinary, toxic, size)
         # Zstandard finds no match that starts in a dictionary's last bytes.
-        model = cls(phrases + bytes(16), usual + bytes(16), np.zeros(6))
+        model = cls(phrases + bytes(16), usual + bytes(16), np.zeros(7))
         model.weights = fit_logistic(model.features(texts), np.array(labels, float))
         model.weights[-1] += log_odds_shift(share, labels)
         return model
@@ -152,8 +135,8 @@ class CompressionClassifier:
         return made
 
     def features(self, texts: Sequence[bytes]) -> np.ndarray:
-        """For each text: how far its largest gain passes 0, 1, 2 and 3 bytes, and how many windows gain."""
-        out = np.zeros((len(texts), 5))
+        """For each text: how far its largest gain passes 0, 1, 2 and 3 bytes, and how many windows and which share gain."""
+        out = np.zeros((len(texts), 6))
         if not self.toxic_dictionary:
             return out
         ordinary, toxic = (c.compress for c in self._compressors())
@@ -162,7 +145,7 @@ class CompressionClassifier:
             windows = [text[a : a + WINDOW_BYTES] for a in range(0, max(1, len(text) - WINDOW_BYTES + STEP_BYTES), STEP_BYTES)]
             gains = np.fromiter((len(ordinary(w + FILLER)) - len(toxic(w + FILLER)) for w in windows), float, len(windows))
             passed = gains.max() - np.arange(4)
-            out[i] = *np.clip(passed, 0, (1, 1, 1, 4)), np.log1p((gains >= LEAST_GAIN).sum())
+            out[i] = *np.clip(passed, 0, (1, 1, 1, 4)), np.log1p((gains >= LEAST_GAIN).sum()), (gains > 0).mean()
         return out
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
@@ -172,7 +155,11 @@ class CompressionClassifier:
 def toxicity_scores(
     docs: DataFrame, model: CompressionClassifier, threshold: float = 0.3, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Id, score between 0 and 1 and the prediction of every row; a null text counts as empty."""
+    """Id, score between 0 and 1 and the prediction of every row.
+
+    A null text counts as empty, repeated rows are scored once each, and every window of a long
+    text counts.
+    """
     rows = docs.select(docs[id_column], docs[text_column].alias("text"))
     kind = rows.schema[0].dataType.simpleString()
 
