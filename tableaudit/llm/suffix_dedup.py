@@ -310,8 +310,11 @@ def _arrays(anchor: np.ndarray, size: np.ndarray) -> Iterator[tuple[int, int]]:
     yield from zip(cuts, cuts[1:])
 
 
-def _cut(docs: DataFrame, carried: list[str], length: int, id_column: str, text_column: str) -> DataFrame:
-    """``(row, id, n_bytes, n_removed, n_spans, kept)``; ``row`` holds the columns ``carried``."""
+def _cut(docs: DataFrame, carried: list[str], length: int, id_column: str, text_column: str, as_text: bool = False) -> DataFrame:
+    """``(row, id, n_bytes, n_removed, n_spans, kept)``; ``row`` holds the columns ``carried``.
+
+    ``as_text`` removes characters whole if any part of them is removed, and leaves null texts null.
+    """
     buckets = max(LEAST_BUCKETS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rows = docs.select(
         F.struct(docs[id_column], *(docs[c] for c in carried if c != id_column)).alias("row"),
@@ -330,8 +333,10 @@ def _cut(docs: DataFrame, carried: list[str], length: int, id_column: str, text_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = zip(batch.column("begins").to_pylist(), batch.column("ends").to_pylist())
-            cut = [_without(text, b"".join(b or ()), b"".join(e or ())) for text, (b, e) in zip(text_bytes(batch), spans)]
+            cut = [_without(text, b"".join(b or ()), b"".join(e or ()), as_text) for text, (b, e) in zip(text_bytes(batch), spans)]
             sizes, removed, runs, kept = zip(*cut) if cut else ((), (), (), ())
+            if as_text:
+                kept = [k if known else None for k, known in zip(kept, batch.column("text").is_valid().to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), *(pa.array(c, pa.int64()) for c in (sizes, removed, runs)), pa.array(kept, pa.binary())],
                 names=["row", "n_bytes", "n_removed", "n_spans", "kept"],
@@ -361,22 +366,26 @@ def without_repeats(
 def drop_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with the bytes removed that :func:`without_repeats` removes.
 
-    Characters of which a part is removed go whole. Documents that lose all their text go.
+    Characters of which a part is removed go whole, and all others stay as they are. Documents that
+    lose all their text go. Empty and null texts stay so, a row without id is left whole, and
+    repeated rows are treated alike, so remove those first.
     """
     others = [c for c in docs.columns if c != text_column]
-    cut = _cut(docs, others, length, id_column, text_column)
-    text = F.regexp_replace(F.expr("make_valid_utf8(cast(kept as string))"), "\ufffd", "")
+    cut = _cut(docs, others, length, id_column, text_column, as_text=True)
     left = cut.where((F.col("n_removed") == 0) | (F.octet_length("kept") > 0))
-    return left.select(*(text.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns))
+    return left.select(*(F.col("kept").cast("string").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns))
 
 
-def _without(text: bytes, begins: bytes, ends: bytes) -> tuple[int, int, int, bytes]:
-    """Size of the text, bytes removed, runs removed and the bytes left."""
+def _without(text: bytes, begins: bytes, ends: bytes, whole: bool) -> tuple[int, int, int, bytes]:
+    """Size of the text, bytes removed, runs removed and the bytes left; ``whole`` removes no part of a character."""
     if not begins:
         return len(text), 0, 0, text
     depth = np.zeros(len(text) + 1, np.int64)
     np.add.at(depth, np.frombuffer(begins, np.int64), 1)
     np.add.at(depth, np.frombuffer(ends, np.int64), -1)
     removed = np.cumsum(depth)[:-1] > 0
+    if whole:
+        starts = np.flatnonzero((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
+        removed = np.repeat(np.logical_or.reduceat(removed, starts), np.diff(np.append(starts, len(text))))
     runs = int(removed[0]) + int((removed[1:] & ~removed[:-1]).sum())
     return len(text), int(removed.sum()), runs, np.frombuffer(text, np.uint8)[~removed].tobytes()
