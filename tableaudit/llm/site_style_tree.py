@@ -4,12 +4,15 @@ Pages of one site share a layout. Merging their element trees shows, for each br
 many contents and child layouts it has over the site's pages. What is the same on every
 page (menus, notices, copyright lines) has no entropy and little importance; what differs
 from page to page is content. Branches of low importance are cut from each page, and so
-is a single block whose text nearly every page repeats in that branch.
+is a single block whose text nearly every page repeats in that branch. Headings, list
+items and the like stay if content follows them in the same section, since they belong to it.
+The fewer pages a site has, the less its repetitions count.
 
 An ``article`` or ``main`` element around a branch adds to its importance, but neither
 saves what the whole site repeats nor hides what stands beside it. Navigation, forms,
 adverts, reader comments and the like differ from page to page as well, so they are told
-by their markup, unless the branch holds the page's article.
+by their markup, unless the branch holds the page's article. Inside an article, only the full
+name of a box counts (``comments``, not ``comments-on-method``), and only for things that no article has.
 """
 
 from __future__ import annotations
@@ -27,9 +30,8 @@ from pyspark.sql import functions as F
 from tableaudit.llm.frames import settle
 from tableaudit.llm.url_rules import url_host
 
-#: Branches below this importance (0 to 1) are cut, on sites with enough pages to tell.
+#: Branches below this importance (0 to 1) are cut.
 LEAST_IMPORTANCE = 0.3
-LEAST_PAGES = 4
 #: What an ``article`` or ``main`` element adds to the importance of the branches in it.
 ARTICLE_HINT = 0.2
 
@@ -39,7 +41,7 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 #: Elements whose text is never shown as text of the page.
-UNSEEN = frozenset("script style noscript template head title svg iframe object select button textarea canvas audio video math".split())
+UNSEEN = frozenset("script style noscript template head title svg iframe object select textarea canvas audio video".split())
 #: Elements that end a block of text where they begin and end.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -54,8 +56,12 @@ ASIDE_WORDS = frozenset(
     "cookies copyright dialog disqus footer form login menu modal nav navbar navigation newsletter notice notices pager pagination popup "
     "promo related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-
-
+#: Names that mark a box inside an article as something else.
+BOX_NAMES = frozenset(
+    "ad ads advert adverts advertisement comment comments consent cookie cookies disqus login newsletter promo share sharing signup "
+    "social sponsor sponsored subscribe".split()
+)
+BOXES = frozenset("article body center div html main section".split())
 #: Words that make a name tell an element's state ("has-sidebar", "comments-open"), not its purpose.
 STATE_WORDS = frozenset("has have no not with without is are open opened closed enabled disabled allowed on off free".split())
 
@@ -65,6 +71,8 @@ class Block:
     path: str
     text: str
     in_article: bool
+    #: Number of the innermost section around a heading, paragraph or list; 0 if there is none.
+    section: int
 
 
 @dataclass
@@ -95,8 +103,12 @@ def _aside(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     if tag in ("html", "body", "main", "article"):
         return False
     for name in " ".join(attributes.get(a, "") for a in ("class", "id", "role")).lower().split():
+        if in_article:
+            if tag in BOXES and name in BOX_NAMES:
+                return True
+            continue
         words = set(re.split(r"[^a-z0-9]+", name))
-        if not words & STATE_WORDS and (words & ASIDE_WORDS or not in_article and words & {"header", "masthead"}):
+        if not words & STATE_WORDS and words & (ASIDE_WORDS | {"header", "masthead"}):
             return True
     return False
 
@@ -179,7 +191,15 @@ def blocks(html: str) -> list[Block]:
                 stack.append(len(elements) - 1)
     end_block()
     out = _left_out(elements)
-    return [Block(path, words, elements[i].in_article) for i, path, words in found if not out[i]]
+
+    def section(i: int) -> int:
+        if elements[i].tag in BOXES:
+            return 0
+        while i and elements[i].tag not in BOXES:
+            i = elements[i].parent
+        return 0 if elements[i].tag in ("html", "body") else i
+
+    return [Block(path, words, elements[i].in_article, section(i)) for i, path, words in found if not out[i]]
 
 
 def _key(*parts: str) -> int:
@@ -193,7 +213,8 @@ def low_branches(pages: DataFrame) -> DataFrame:
     A branch's importance is the mean of two entropies over the site's pages, that of its
     contents and that of its layouts, each divided by its largest possible value. The
     importance of one text in a branch is the share of the branch's pages without it.
-    Pages with the same text count once.
+    Both are averaged with one more page of full importance, so that on two pages nothing
+    is sure. Pages with the same text count once.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,24 +240,30 @@ def low_branches(pages: DataFrame) -> DataFrame:
     nodes = pages.mapInArrow(run, "host string, branch long, hint double, of string, value long, page long")
     node = ["host", "branch", "hint", "of", "value"]
     counts = nodes.distinct().groupBy(node).agg(F.count("*").alias("n"))
-    # Rarer texts are never of low importance.
-    counts = settle(pages.sparkSession, counts.where((F.col("of") != "text") | (F.col("n") > (1 - LEAST_IMPORTANCE) * LEAST_PAGES)), "style-tree-counts")
+    # Texts on one or two pages are never of low importance.
+    counts = settle(pages.sparkSession, counts.where((F.col("of") != "text") | (F.col("n") > 2)), "style-tree-counts")
     entropy = counts.where("of != 'text'").groupBy("host", "branch", "hint", "of").agg(
         F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("weighted")
-    ).where(F.col("pages") >= LEAST_PAGES)
-    branches = entropy.groupBy("host", "branch", "hint").agg(
-        F.first("pages").alias("pages"), F.avg(1 - F.col("weighted") / (F.col("pages") * F.log("pages"))).alias("importance")
-    )
+    ).where("pages > 1")
+    varied = F.avg(1 - F.col("weighted") / (F.col("pages") * F.log("pages")))
+    branches = entropy.groupBy("host", "branch", "hint").agg(F.first("pages").alias("pages"), varied.alias("varied"))
+    branches = branches.withColumn("importance", (F.col("varied") * F.col("pages") + 1) / (F.col("pages") + 1))
     low = branches.where(F.col("importance") + F.col("hint") < LEAST_IMPORTANCE).select("host", F.col("branch").alias("key"))
     texts = counts.where("of = 'text'").join(branches.select("host", "branch", "pages"), ["host", "branch"])
-    repeated = texts.where(1 - F.col("n") / F.col("pages") + F.col("hint") < LEAST_IMPORTANCE).select("host", F.col("value").alias("key"))
+    repeated = texts.where((F.col("pages") - F.col("n") + 1) / (F.col("pages") + 1) + F.col("hint") < LEAST_IMPORTANCE).select("host", F.col("value").alias("key"))
     return low.union(repeated).groupBy("host").agg(F.collect_list("key").alias("keys"))
 
 
 def main_text(html: str, low: list[int] | None) -> str:
     """The page's main text, one line for each block."""
-    keys = set(low or ())
-    return "\n".join(b.text for b in blocks(html) if not keys or _key(b.path) not in keys and _key(b.path, b.text) not in keys)
+    keys, kept, sections = set(low or ()), [], set()
+    for block in reversed(blocks(html)):
+        if not keys or _key(block.path) not in keys and _key(block.path, block.text) not in keys:
+            sections.add(block.section)
+        elif not block.section or block.section not in sections:
+            continue
+        kept.append(block.text)
+    return "\n".join(reversed(kept))
 
 
 def page_texts(
@@ -246,7 +273,7 @@ def page_texts(
 
     Character references are decoded and white space in a block becomes one space. A page
     without main text, or with null HTML, has an empty text. Pages without a host form a
-    site of their own.
+    site of their own. Repeated rows each get their text, and long pages are read whole.
     """
     rows = pages.select(
         pages[id_column].alias("id"), pages[url_column].alias("url"), url_host(pages[url_column]).alias("host"), pages[html_column].alias("html")

@@ -33,6 +33,34 @@ def test_branches_that_a_site_repeats_are_cut(spark):
     assert _texts(spark, pages) == [f"Story {i}\nMore {i * 7}" for i in range(12)] + ["Only page"]
 
 
+def test_repeated_lines_of_an_article_stay(spark):
+    # Made-up recipes, all with the same headings and one common ingredient.
+    pages = [
+        (
+            f"https://food.org/{i}",
+            f"<p class=hello>Welcome, cook {i % 2}</p><article><h1>Dish {i}</h1><h2>Ingredients</h2><ul><li>Thing {i * 3}</li><li>salt</li></ul>"
+            f"<h2>Method</h2><p>Stir {i} times.</p><p>Print this page</p></article>",
+        )
+        for i in range(12)
+    ]
+    texts = _texts(spark, pages)
+    for i, text in enumerate(texts):
+        assert text.split("\n")[-6:] == [f"Dish {i}", "Ingredients", f"Thing {i * 3}", "salt", "Method", f"Stir {i} times."]
+
+
+def test_small_sites_follow_the_same_rule(spark):
+    pages = [(f"https://small.org/{i}", f"<div class=top>Welcome</div><div class=text><p>Story {i}</p></div>") for i in range(3)]
+    assert _texts(spark, pages) == [f"Story {i}" for i in range(3)]
+
+
+def test_class_words_inside_an_article_cut_no_part_of_it():
+    parts = (
+        '<div class="related-work"><p>Earlier work</p></div><section id="search-methods"><p>How we searched</p></section>'
+        '<figure class="banner"><figcaption>The river</figcaption></figure><p>So <math><mi>x</mi></math> is small</p>'
+    )
+    assert main_text(f"<article><p>Start</p>{parts}</article>", None) == "Start\nEarlier work\nHow we searched\nThe river\nSo x is small"
+
+
 def test_the_tree_also_judges_pages_with_articles(spark):
     pages = [
         (
