@@ -23,15 +23,25 @@ from tableaudit.sources.tables import read_table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier, trained on the labelled ones, accepts."""
+    """Documents that the quality classifier, trained on the labelled ones, accepts.
+
+    A null or empty text is scored as an empty one, and repeated rows fare alike.
+    """
     sample = labelled_sample(docs, read_table(spark, data_dir, "labels"), "quality")
     return drop_poor(docs, train(sample.texts, sample.labels, sample.share))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares most of its 5-word shingles."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """The document with the smallest id of each group that shares most of its 5-word shingles.
+
+    Of rows with the same id, one stays. Rows without id all stay. The ids to leave out lie in
+    a table, so while they are few, Spark broadcasts them and shuffles no text.
+    """
+    copies = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    rest = docs.join(settle(spark, copies, "near-copies"), "doc_id", "left_anti")
+    repeated = settle(spark, docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    once = rest.join(repeated, "doc_id", "left_anti")
+    return once.unionByName(rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,7 +51,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item, in full or edited."""
+    """Documents that hold no benchmark item, in full or edited; null and empty texts hold none."""
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
