@@ -19,14 +19,15 @@ table is ever materialised.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableaudit.functions.columns import col, require_columns, unique_names
+from tableaudit.functions.columns import col, quote, require_columns, unique_names
 from tableaudit.operators.cardinality import DEFAULT_BATCH_SIZE, group_count_table
 
 
@@ -72,6 +73,21 @@ class LatticeCounter:
         s = set(names)
         return [c for c in self.columns if c in s]
 
+    def of_projection(self, names: Iterable[str]) -> LatticeCounter:
+        """The counter of the table's projection on ``names``; both share what they count."""
+        part = LatticeCounter(self.df, self.batch_size)
+        part.columns, part.known = self.ordered(names), self.known
+        return part
+
+    def last_of_chain(self, start: frozenset, steps: Sequence[str], holds: Callable[[frozenset], bool], sets: Callable[[frozenset], Iterable]) -> int:
+        """How many ``steps`` can be added to ``start`` one after another while ``holds`` stays true.
+
+        ``holds`` must not become true again once it is false. What it needs, ``sets``, is counted in one job.
+        """
+        chain = [start.symmetric_difference(steps[: i + 1]) for i in range(len(steps))]
+        self.count(s for c in chain for s in sets(c) if s)
+        return next((i for i, c in enumerate(chain) if not holds(c)), len(chain))
+
 
 def _upper_bound(counter: LatticeCounter, s: frozenset) -> int:
     """An upper bound of ``D(s)`` from counts already known, counting nothing new."""
@@ -223,10 +239,9 @@ def keys_and_largest_non_keys(counter: LatticeCounter) -> tuple[list[frozenset],
             return sorted(candidates, key=lambda k: (len(k), counter.ordered(k))), non_keys
         grown, rest = small, [c for c in counter.columns if c not in small]
         while rest:
-            counter.count([grown | {c} for c in rest])
-            rest = [c for c in rest if counter.d(grown | {c}) < total]
-            if rest:
-                grown, rest = grown | {rest[0]}, rest[1:]
+            n = counter.last_of_chain(grown, rest, lambda s: counter.d(s) < total, lambda s: [s])
+            # The column after them would make the set unique, also when it has grown further.
+            grown, rest = grown.union(rest[:n]), rest[n + 1 :]
         non_keys.append(grown)
         outside = columns - grown
         hit = [c for c in candidates if c & outside]
@@ -285,6 +300,8 @@ class Relation:
     columns: list[str]
     key: list[str]
     origin: str
+    #: Every candidate key, ``key`` included, once these have been looked for.
+    all_keys: Sequence[frozenset] = ()
 
 
 def _minimal_cover(fds: Sequence[Dependency]) -> list[Dependency]:
@@ -337,6 +354,94 @@ def synthesize_3nf(counter: LatticeCounter, fds: Sequence[Dependency]) -> list[R
     return kept
 
 
+def _determines(counter: LatticeCounter, x: frozenset, name: str) -> bool:
+    return (counter.d(x) if x else 1) == counter.d(x | {name})
+
+
+def _violation(counter: LatticeCounter, keys: Sequence[frozenset], non_keys: Sequence[frozenset]) -> tuple[frozenset, list[str]] | None:
+    """A smallest determinant that breaks 3NF, with all it determines outside every key; ``None`` in 3NF."""
+    prime = frozenset(c for k in keys for c in k)
+    tests = [(m - {a}, a) for m in non_keys for a in counter.ordered(m - prime)]
+    counter.count(s for x, a in tests for s in (x, x | {a}) if s)
+    for x, name in tests:
+        if not _determines(counter, x, name):
+            continue
+        rest = counter.ordered(x)
+        while rest:
+            n = counter.last_of_chain(x, rest, lambda s: _determines(counter, s, name), lambda s: [s, s | {name}])
+            x, rest = x.difference(rest[:n]), rest[n + 1 :]
+        others = counter.ordered(frozenset(counter.columns) - x - prime)
+        counter.count(s for a in others for s in (x, x | {a}) if s)
+        return x, [a for a in others if _determines(counter, x, a)]
+    return None
+
+
+def split_into_3nf(counter: LatticeCounter, relations: Sequence[Relation]) -> list[Relation]:
+    """``relations`` with every one split that isn't in textbook 3NF, by dependencies of any size.
+
+    A part takes a determinant and what it determines; the rest keeps the determinant and loses the
+    others. Joined on the determinant, the two give back the relation, since each row finds one partner.
+    """
+    done, open_ = [], list(relations)
+    while open_:
+        relation = open_.pop(0)
+        part = counter.of_projection(relation.columns)
+        keys, non_keys = keys_and_largest_non_keys(part)
+        broken = _violation(part, keys, non_keys)
+        if broken is None:
+            key = relation.key if frozenset(relation.key) in keys else part.ordered(keys[0])
+            done.append(Relation(relation.columns, key, relation.origin, keys))
+            continue
+        x, determined = broken
+        open_.append(Relation([c for c in relation.columns if c not in determined], relation.key, relation.origin))
+        open_.append(Relation(part.ordered(x.union(determined)), part.ordered(x), "dependency"))
+    return [r for i, r in enumerate(done) if not any(set(r.columns) < set(o.columns) or (set(r.columns) == set(o.columns) and j < i) for j, o in enumerate(done))]
+
+
+def _join_order(relations: Sequence[Relation], start: Relation) -> list[Relation]:
+    """``start``, then always a relation of which a key is there already, as far as that leads."""
+    order, there = [start], set(start.columns)
+    left = [r for r in relations if r is not start]
+    while (following := next((r for r in left if any(k <= there for k in r.all_keys)), None)) is not None:
+        left.remove(following)
+        order.append(following)
+        there |= set(following.columns)
+    return order
+
+
+def rejoined(df: DataFrame, relations: Sequence[Relation]) -> DataFrame:
+    """The distinct rows of ``df``'s projections on the result of :func:`split_into_3nf`, joined on their shared columns.
+
+    NULL equals NULL. The first relation holds a key of the table, and each later one joins by one of its
+    own keys, so no row ever finds several partners. Raises ``ValueError`` if the design has no such order.
+    """
+    order = max((_join_order(relations, r) for r in relations), key=len)
+    if len(order) < len(relations):
+        raise ValueError("the relations can't be joined by their keys alone")
+    joined = df.select(*[col(c) for c in order[0].columns]).distinct()
+    for relation in order[1:]:
+        there = set(joined.columns)
+        # Other names, since both sides come from the same table.
+        names = {c: f"__ta_j{i}" for i, c in enumerate(relation.columns)}
+        part = df.select(*[col(c).alias(name) for c, name in names.items()]).distinct()
+        on = [col(c).eqNullSafe(F.col(name)) for c, name in names.items() if c in there]
+        joined = joined.join(part, reduce(Column.__and__, on, F.lit(True))).select(
+            *[col(c) for c in joined.columns], *[F.col(name).alias(c) for c, name in names.items() if c not in there]
+        )
+    return joined.select(*[col(c) for c in df.columns])
+
+
+def join_check(df: DataFrame, relations: Sequence[Relation]) -> DataFrame:
+    """Whether the projections on ``relations`` give back exactly the distinct rows of ``df`` when joined."""
+    sides = df.distinct().withColumn("__ta_side", F.lit(1)).unionByName(rejoined(df, relations).withColumn("__ta_side", F.lit(2)))
+    rows = sides.groupBy(*[col(c) for c in df.columns]).agg(F.bit_or("__ta_side").alias("__ta_side"))
+    side = F.col("__ta_side")
+    return rows.agg(
+        F.count_if(side != 2).alias("n_rows"), F.count_if(side != 1).alias("n_rejoined"),
+        F.count_if(side == 1).alias("n_missing"), F.count_if(side == 2).alias("n_spurious"),
+    ).withColumn("is_lossless", F.expr("n_missing = 0 AND n_spurious = 0"))
+
+
 @dataclass(frozen=True)
 class GroupedKey:
     columns: tuple[str, ...]
@@ -434,10 +539,13 @@ __all__ = [
     "Relation",
     "candidate_keys",
     "closure",
+    "join_check",
     "keys_and_largest_non_keys",
     "keys_within_groups",
     "minimal_dependencies",
+    "rejoined",
     "relation_counts",
+    "split_into_3nf",
     "synthesize_3nf",
     "textbook_normal_form",
     "verdict_frame",

@@ -4,6 +4,7 @@ from it: textbook normal forms and a proposed 3NF design of the export."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableaudit.operators import discovery as D
 from tableaudit.plans import registrar as R
@@ -55,17 +56,21 @@ def textbook_normal_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def _enrollment_design(enrollment: DataFrame) -> tuple[D.LatticeCounter, list[D.Dependency], list[D.Relation]]:
+    """A lossless design of enrollment whose tables are all in 3NF, whatever the size of the dependencies."""
+    counter = D.LatticeCounter(enrollment)
+    fds = D.minimal_dependencies(counter, max_lhs=2)
+    return counter, fds, D.split_into_3nf(counter, D.synthesize_3nf(counter, fds))
+
+
 def decomposition_3nf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A lossless, dependency-preserving 3NF design of enrollment from the dependencies
-    (determinants of at most two columns) its rows satisfy.
+    """A lossless 3NF design of enrollment from all dependencies that its rows satisfy.
 
     One row per proposed table: its columns, its key, why it exists
-    (``dependency``, ``key`` or ``constant``), the dependencies it holds and
-    the number of distinct rows it would store.
+    (``dependency``, ``key`` or ``constant``), the dependencies with determinants of at most
+    two columns that it holds and the number of distinct rows it would store.
     """
-    counter = D.LatticeCounter(read_table(spark, data_dir, R.ENROLLMENT))
-    fds = D.minimal_dependencies(counter, max_lhs=2)
-    relations = D.synthesize_3nf(counter, fds)
+    counter, fds, relations = _enrollment_design(read_table(spark, data_dir, R.ENROLLMENT))
     sizes = D.relation_counts(counter, relations)
     rows = []
     for i, (rel, size) in enumerate(zip(relations, sizes)):
@@ -80,3 +85,15 @@ def decomposition_3nf(spark: SparkSession, data_dir: str) -> DataFrame:
         "relation_id int, columns array<string>, key array<string>, origin string, "
         "dependencies array<string>, n_distinct_rows bigint",
     )
+
+
+def normalized_enrollment_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the proposed 3NF tables, filled from enrollment and joined, give back its rows.
+
+    One row: the tables' columns, the distinct rows of enrollment and of the join, and how
+    many of either the other lacks.
+    """
+    enrollment = read_table(spark, data_dir, R.ENROLLMENT)
+    _, _, relations = _enrollment_design(enrollment)
+    proposed = F.array(*[F.lit(",".join(r.columns)) for r in relations]).alias("proposed_tables")
+    return D.join_check(enrollment, relations).select(proposed, "*")

@@ -15,6 +15,9 @@ ROSTER = "instructor_roster"
 AUDIT_SPECS = "audit_specs"
 CATALOG_COLUMNS = "catalog_columns"
 
+#: Two deliveries of one term, a week apart, the first one first.
+DELIVERIES = ("enrollment_export_1", "enrollment_export_2")
+
 REGISTRAR_TABLES = [ENROLLMENT, EVENTS, TUTORING, COURSE_CATALOG, ROSTER]
 
 SHARED_TABLES = [

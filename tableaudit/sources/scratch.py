@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,3 +34,10 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def report_dir(spark: SparkSession, name: str) -> str:
     """The folder of a job's reports under the shared root, the same for every run."""
     return os.path.join(shared_root(spark), "tableaudit", "reports", name)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and read back from the shared folder, so that several steps can start from it."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

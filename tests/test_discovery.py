@@ -166,3 +166,28 @@ def test_keys_within_groups_match_brute_force(spark, name, by):
 def test_keys_within_groups_need_group_columns(spark):
     with pytest.raises(ValueError):
         D.keys_within_groups(spark.createDataFrame(TABLES["mixed"], SCHEMA), [])
+
+
+# Dependencies of three columns: d = a + b + c modulo 2 in the first, and e follows d there.
+WIDE = [(a, f"{b}", c, f"{(a + b + c) % 2}", 10 + (a + b + c) % 2 * (i % 2)) for i in range(3) for a in (0, 1) for b in (0, 1) for c in (0, 1)]
+WIDER = [(i, f"{i % 3}", i % 4, f"{(i % 3) * (i % 4) % 5}", None if i % 5 == 0 else i % 7) for i in range(60)]
+
+
+@pytest.mark.parametrize("rows", [*TABLES.values(), WIDE, WIDER], ids=[*TABLES, "wide", "wider"])
+def test_designs_are_in_3nf_and_lossless(spark, rows):
+    df = spark.createDataFrame(rows, SCHEMA)
+    counter = D.LatticeCounter(df)
+    relations = D.split_into_3nf(counter, D.synthesize_3nf(counter, D.minimal_dependencies(counter, max_lhs=2)))
+    assert {c for r in relations for c in r.columns} == set(COLUMNS)
+    for relation in relations:
+        assert D.textbook_normal_form(df.select(*relation.columns)).nf3, relation
+    check = D.join_check(df, relations).first()
+    assert tuple(check) == (len(set(rows)), len(set(rows)), 0, 0, True)
+
+
+def test_a_lossy_design_is_noticed(spark):
+    df = spark.createDataFrame(TABLES["triple_key"], SCHEMA)
+    # No table holds e, which alone tells the rows apart, with more than one other column.
+    lossy = [D.Relation(["a", "b", "c"], ["a", "b", "c"], "key", [frozenset("abc")]), D.Relation(["a", "d", "e"], ["a"], "key", [frozenset("a")])]
+    check = D.join_check(df, lossy).first()
+    assert check.n_spurious > 0 and check.n_missing == 0 and not check.is_lossless
