@@ -11,8 +11,9 @@ by one small merge.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableaudit.functions.columns import col, require_columns, unique_names
@@ -146,3 +147,33 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01) -> DataFr
     threshold = min_share * n
     counts = df.groupBy(col(column)).agg(F.count(F.lit(1)).alias("approx_rows"))
     return counts.where(F.col("approx_rows") >= F.lit(threshold))
+
+
+def approx_dependencies(df: DataFrame, lg_size: int = 16) -> DataFrame:
+    """For every ordered pair of columns, whether the first may determine the second.
+
+    ``approx_lhs`` and ``approx_pairs`` estimate the distinct values of ``lhs`` and the distinct combinations
+    with ``rhs``, NULL being a value. One HyperLogLog sketch a column and pair, all filled in one pass, is off by
+    about 0.3% at the default size. ``worth_probing`` allows for that: it is false only if there are clearly more
+    combinations than values, so a dependency that holds is never missed for its estimate.
+    """
+    names = df.columns
+    sets = [(n,) for n in names] + list(combinations(names, 2))
+
+    def sketched(members: Sequence[str]) -> Column:
+        # A hash skips NULLs, so each value goes with whether it is one.
+        parts = [part for n in members for part in (col(n).isNull(), col(n))]
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*parts), F.lit(lg_size)))
+
+    row = df.agg(*[sketched(s).alias(f"s{i}") for i, s in enumerate(sets)])
+    index = {frozenset(s): F.col(f"s{i}") for i, s in enumerate(sets)}
+    entries = [
+        F.struct(
+            F.lit(a).alias("lhs"), F.lit(b).alias("rhs"), index[frozenset([a])].alias("approx_lhs"), index[frozenset([a, b])].alias("approx_pairs"),
+            (index[frozenset([a, b])] <= 1.05 * index[frozenset([a])]).alias("worth_probing"),
+        )
+        for a in names
+        for b in names
+        if a != b
+    ]
+    return row.select(F.inline(F.array(*entries)))

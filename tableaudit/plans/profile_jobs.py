@@ -32,3 +32,8 @@ def approx_group_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_hot_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Course codes holding at least one percent of enrollment rows."""
     return profile.heavy_hitters(read_table(spark, data_dir, R.ENROLLMENT), "course_code", 0.01)
+
+
+def approx_fd_holds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which single-column dependencies of enrollment are worth an exact test, by sketches."""
+    return profile.approx_dependencies(read_table(spark, data_dir, R.ENROLLMENT))

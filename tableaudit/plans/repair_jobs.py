@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableaudit.operators import repairs
+from tableaudit.operators import repairs, spelling
 from tableaudit.operators.references import foreign_keys
 from tableaudit.plans import registrar as R
 from tableaudit.sources.scratch import new_run_dir, stored
@@ -34,6 +34,11 @@ def delivery_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.row_changes(*(read_table(spark, data_dir, name) for name in R.DELIVERIES), key="enroll_id")
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of enrollment's text columns that differ only in case, accents' form, hyphens or white space."""
+    return spelling.spelling_variants(read_table(spark, data_dir, R.ENROLLMENT))
+
+
 ENTITIES = [
     repairs.Entity("student", ("student_id",), ("student_name", "student_email", "major")),
     repairs.Entity("course", ("course_code",), ("course_title", "credits", "dept_code")),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tableaudit.functions.columns import missing_names
 from tableaudit.functions.render import report_lines
-from tableaudit.operators.normal_forms import VERDICT_COLUMNS, normal_form_report
+from tableaudit.operators.normal_forms import VERDICT_COLUMNS, AuditCase, audit_cases, normal_form_report
 from tableaudit.plans import audits
 from tableaudit.plans import registrar as R
 from tableaudit.sources.reports import dump_lines, read_report, write_report
@@ -79,6 +79,33 @@ def key_audit_row_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return dump_lines(read_table(spark, data_dir, R.COURSE_CATALOG))
 
 
+DELIVERY_CASES = [
+    AuditCase(("enroll_id",), ("student_id", "course_code", "term", "grade"), case_id="v1"),
+    AuditCase(("enroll_id",), ("course_code", "course_title"), case_id="v2"),
+    AuditCase(R.ENROLLMENT_KEY, ("student_name", "course_title", "grade"), case_id="v3"),
+]
+
+
+def audit_delivery(deliveries: DataFrame, table_name: str, report_path: str) -> DataFrame:
+    """The verdicts of one delivery; its report lines follow those of earlier deliveries."""
+    run = new_run_dir(deliveries.sparkSession, "delivery-audit")
+    audit_cases(deliveries, DELIVERY_CASES).withColumn("table_name", F.lit(table_name)).write.parquet(run)
+    verdicts = deliveries.sparkSession.read.parquet(run)
+    write_report(report_lines(verdicts, ["case_id"]).withColumnRenamed("case_id", "report_key"), report_path)
+    return verdicts.select("case_id", *VERDICT_COLUMNS)
+
+
+def delivery_verdict_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both deliveries' verdicts, audited one after the other, with those that changed since the first."""
+    report = report_dir(spark, "deliveries")
+    first, second = (audit_delivery(read_table(spark, data_dir, name), name, report) for name in R.DELIVERIES)
+    flags = ["pk_valid", "nf1", "nf2", "nf3", "bcnf"]
+    before = first.select("case_id", *[F.col(f).alias(f"{f}_before") for f in flags])
+    changed = F.filter(F.array(*[F.when(F.col(f) != F.col(f"{f}_before"), f) for f in flags]), lambda f: f.isNotNull())
+    runs = first.withColumn("delivery", F.lit(1)).unionByName(second.withColumn("delivery", F.lit(2)))
+    return runs.join(before, "case_id").select("delivery", "case_id", *VERDICT_COLUMNS, changed.alias("changed_verdicts"))
+
+
 REPORT_RUNS = [
     (R.TUTORING, ["student_id", "subject"], ["tutor_id"]),
     (R.COURSE_CATALOG, ["course_code"], ["dept_code", "dept_name"]),

@@ -1,47 +1,57 @@
 """Report and dump sinks.
 
-Reports are stored as Parquet rows ``(report_seq, replaces, report_key, line_no,
-line)`` so that a folder holding many reports can be read back in order:
-``report_seq`` increases with every write. Every write adds files and touches no
-earlier ones. A report written in overwrite mode is marked as replacing what the
-folder held, and readers see nothing older than the last such report.
+A report folder holds one folder for each *edition*. Reports in append mode add to the current
+edition, and a report in overwrite mode begins a new one, so the current edition's folder holds
+only that report. Earlier editions stay where they are until someone removes them; nothing here
+deletes files. Rows are ``(report_seq, report_key, line_no, line)``, where ``report_seq``
+increases with every write.
 """
 
 from __future__ import annotations
 
+import os
+import re
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableaudit.functions.render import tuple_line
 
+LINES = "report_seq long, report_key string, line_no int, line string"
+
+
+def current_edition(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest edition, which holds the reports that count; ``None`` before the first."""
+    try:
+        files = spark.read.schema(LINES).parquet(path).inputFiles()
+    except AnalysisException:
+        return None
+    editions = [int(found[1]) for file in files if (found := re.search(r"/edition=(\d+)/[^/]*$", file))]
+    return os.path.join(path, f"edition={max(editions)}") if editions else None
+
 
 def write_report(lines: DataFrame, path: str, mode: str = "append", report_key: str | None = None) -> int:
     """Write report lines (``line_no``, ``line``, optional ``report_key``); returns the sequence number."""
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be append or overwrite")
     seq = time.time_ns()
+    folder = current_edition(lines.sparkSession, path) if mode == "append" else None
     if "report_key" not in lines.columns:
         lines = lines.withColumn("report_key", F.lit(report_key).cast("string"))
-    out = lines.select("report_key", F.col("line_no").cast("int").alias("line_no"), "line")
-    if mode == "overwrite":
-        # A row without a line, so that even an empty report replaces the earlier ones.
-        out = out.unionByName(lines.sparkSession.range(1).selectExpr("CAST(NULL AS INT) AS line_no"), allowMissingColumns=True)
-    stamped = out.withColumn("report_seq", F.lit(seq).cast("long")).withColumn("replaces", F.lit(mode == "overwrite"))
-    stamped.select("report_seq", "replaces", "report_key", "line_no", "line").write.mode("append").parquet(path)
+    out = lines.select(F.lit(seq).cast("long").alias("report_seq"), "report_key", F.col("line_no").cast("int").alias("line_no"), "line")
+    out.write.mode("append").parquet(folder or os.path.join(path, f"edition={seq}"))
     return seq
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """The report lines a folder holds with ``run``: 1 for the oldest write, then 2, ..."""
-    lines = spark.read.parquet(path)
-    runs = lines.groupBy("report_seq").agg(F.max("replaces").alias("replaces"))
-    # One row per write, so these windows sort only the number of writes.
-    later = Window.orderBy(F.desc("report_seq")).rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("replaced", F.coalesce(F.max("replaces").over(later), F.lit(False))).where("NOT replaced")
+    """The current report lines of a folder with ``run``: 1 for the oldest write, then 2, ..."""
+    lines = spark.read.schema(LINES).parquet(current_edition(spark, path) or path)
+    # One row per write, so the window sorts only the number of writes.
+    runs = lines.select("report_seq").distinct()
     runs = runs.select("report_seq", F.row_number().over(Window.orderBy("report_seq")).cast("int").alias("run"))
-    return lines.where("line_no IS NOT NULL").join(runs, "report_seq").select("run", "report_key", "line_no", "line")
+    return lines.join(runs, "report_seq").select("run", "report_key", "line_no", "line")
 
 
 def dump_lines(df: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Repairs and foreign keys against plain Python over the same rows."""
 
 import os
+import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
 
+from tableaudit.operators.repairs import row_changes, split_by_key
+from tableaudit.operators.spelling import plain_spelling
 from tableaudit.plans import registrar as R
 from tableaudit.plans import repair_jobs as jobs
-from tableaudit.operators.repairs import row_changes, split_by_key
+from tableaudit.plans.profile_jobs import approx_fd_holds
 
 from .reference import duckdb_rows
 
@@ -111,3 +114,39 @@ def test_separate_tables(spark, data_dir, scratch_dir):
     assert conflicts == wanted
     registrations = spark.read.parquet(f"{scratch_dir}/tables/registration.parquet").collect()
     assert Counter(map(tuple, registrations)) == Counter({tuple(r[columns.index(c)] for c in jobs.REGISTRATION) for r in rows})
+
+
+def test_spelling_variants(spark, data_dir):
+    wanted = {}
+    for column, kind, *_ in duckdb_rows(data_dir, "DESCRIBE enrollment"):
+        groups = defaultdict(Counter)
+        for value, n in duckdb_rows(data_dir, f"SELECT {column}, COUNT(*) FROM enrollment WHERE {column} IS NOT NULL GROUP BY 1") if kind == "VARCHAR" else ():
+            letters = list(unicodedata.normalize("NFC", value).lower())
+            kept = [c for i, c in enumerate(letters) if not (c == "-" and 0 < i < len(letters) - 1 and letters[i - 1].isalnum() and letters[i + 1].isalnum())]
+            groups[" ".join("".join(kept).split())][value] += n
+        for held in groups.values():
+            if len(held) > 1:
+                main = min(held, key=lambda v: (-held[v], v.encode()))
+                others = sorted(held.keys() - {main}, key=str.encode)
+                wanted[column, main] = (others, held.total(), held.total() - held[main])
+    assert {(r[0], r[1]): tuple(r[2:]) for r in jobs.spelling_variants(spark, data_dir).collect()} == wanted
+
+
+def test_spelling_keeps_what_is_more_than_spelling():
+    assert plain_spelling(" CORE-1000 ") == plain_spelling("core1000") == plain_spelling("Core\u00a01000".replace("\u00a0", "")) == "core1000"
+    assert plain_spelling("A-") == "a-" != plain_spelling("A")
+    assert plain_spelling("Jose\u0301  B") == plain_spelling("JOS\u00c9 b")
+    assert plain_spelling("a--b") == "a--b"
+
+
+def test_estimated_dependencies(spark, data_dir):
+    columns, rows = _table(data_dir, "enrollment")
+    found = approx_fd_holds(spark, data_dir).collect()
+    assert len(found) == len(columns) * (len(columns) - 1)
+    for lhs, rhs, approx_lhs, approx_pairs, worth in found:
+        a, b = columns.index(lhs), columns.index(rhs)
+        values, pairs = len({row[a] for row in rows}), len({(row[a], row[b]) for row in rows})
+        assert abs(approx_lhs - values) <= max(1, 0.02 * values)
+        assert abs(approx_pairs - pairs) <= max(1, 0.02 * pairs)
+        assert worth or values != pairs
+        assert not worth or pairs < 1.1 * values

@@ -2,8 +2,9 @@
 
 import os
 
+from tableaudit.operators.normal_forms import normal_form_report
 from tableaudit.plans import audits, report_jobs
-from tableaudit.sources.reports import dump_lines, read_report, write_report
+from tableaudit.sources.reports import current_edition, dump_lines, read_report, write_report
 from tableaudit.sources.scratch import report_dir
 
 
@@ -44,6 +45,7 @@ def test_a_second_audit_appends_and_a_second_key_audit_replaces(spark, small_dir
     for _ in range(2):
         report_jobs.key_audit(spark, small_dir).collect()
         assert held("key-audit") == 4
+        assert spark.read.parquet(current_edition(spark, report_dir(spark, "key-audit"))).count() == 4
 
 
 def test_keys_whose_joined_names_are_equal_have_their_own_answers(spark, scratch_dir):
@@ -54,3 +56,24 @@ def test_keys_whose_joined_names_are_equal_have_their_own_answers(spark, scratch
     got = {r.spec_id: r.status for r in audits.key_audit(spark, specs, catalog, {"t": table}.get, dump_dir=dumps).collect()}
     assert got == {1: "ok", 2: "duplicate_key"}
     assert sorted(r.value for r in spark.read.text(dumps).select("value").collect()) == ["(1, 1, 5)", "(1, 2, 5)"]
+
+
+def test_deliveries_add_to_one_report(spark, small_dir):
+    path = report_dir(spark, "deliveries")
+    verdicts = {}
+    for run in (1, 2):
+        rows = report_jobs.delivery_verdict_history(spark, small_dir).collect()
+        lines = sorted((r.run, r.report_key, r.line_no, r.line) for r in read_report(spark, path).collect())
+        assert len(lines) == 36 * run
+        assert lines[: len(verdicts)] == list(verdicts)
+        verdicts = lines
+    assert [line for *_, no, line in lines if no == 0] == (["enrollment_export_1"] * 3 + ["enrollment_export_2"] * 3) * 2
+    by_case = {(r.delivery, r.case_id): r for r in rows}
+    assert len(by_case) == len(rows) == 6
+    for (delivery, case), row in by_case.items():
+        table = spark.read.parquet(os.path.join(small_dir, f"enrollment_export_{delivery}.parquet"))
+        spec = next(c for c in report_jobs.DELIVERY_CASES if c.case_id == case)
+        assert row.n_rows == table.count()
+        assert row.pk_valid == (normal_form_report(table, spec.key, spec.columns).first().pk_valid)
+        flags = ("pk_valid", "nf1", "nf2", "nf3", "bcnf")
+        assert row.changed_verdicts == [f for f in flags if row[f] != by_case[1, case][f]]
