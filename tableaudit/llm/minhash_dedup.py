@@ -163,7 +163,8 @@ def near_duplicates(
     company = members.groupBy("class").agg(F.sum("count").alias("company"))
     ranked = members.join(company, "class").groupBy("bucket").agg(F.min(F.struct(-F.col("company"), "class")).alias("best"))
     centers = ranked.select("bucket", F.col("best.class").alias("center"))
-    wanted = members.select(F.col("class").alias("id")).distinct()
+    # As a table of its own its size is known: while these ids are few, they are broadcast and no text is shuffled.
+    wanted = settle(spark, members.select(F.col("class").alias("id")).distinct(), "compared-ids")
     sets = settle(spark, _sets(texts.join(wanted, "id").select("id", "text"), shingle_words), "shingles")
 
     pointed = members.join(centers, "bucket").where("class != center")
