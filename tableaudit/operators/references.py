@@ -1,6 +1,6 @@
-"""Foreign keys that the rows suggest: which columns' values all lie in a key of some table.
+"""References between tables: foreign keys that the rows suggest, and repeated facts that contradict their owner.
 
-All text and integer columns of all tables are compared at once. Each column's values are
+To find foreign keys, all text and integer columns of all tables are compared at once. Each column's values are
 counted before anything is shuffled, then brought together by value, so a value that every
 column holds a million times is one row a column. A value's columns are few, and each pair
 of a column and a key among them adds to a sum; no pair of columns is joined on its own.
@@ -8,7 +8,7 @@ of a column and a key among them adds to a sum; no pair of columns is joined on
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -79,3 +79,31 @@ def foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         (F.col("n_filled") - F.col("n_found")).alias("n_orphan_rows"),
         (F.col("n_values") == F.col("n_shared")).alias("holds"),
     )
+
+
+def _facts(df: DataFrame, facts: Mapping[str, Sequence[str]], value: str) -> DataFrame:
+    """``(column_name, key_value, <value>)`` for each row, key column and fact that neither lacks."""
+    cells = [
+        F.struct(F.lit(fact).alias("column_name"), col(key).cast("string").alias("key_value"), col(fact).cast("string").alias(value))
+        for key, names in facts.items()
+        for fact in names
+    ]
+    return df.select(F.inline(F.array(*cells))).where(f"key_value IS NOT NULL AND {value} IS NOT NULL")
+
+
+def contradictions(df: DataFrame, owners: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """Values of ``df`` that differ from those of the table that owns the fact.
+
+    ``owners`` maps a key column to its owner, in which no key repeats, and to the facts that ``df`` repeats
+    beside the key. One row per ``column_name``, ``key_value`` and ``found_value`` has the ``owner_value``,
+    ``n_rows`` with the found value and ``n_agreeing`` with the owner's. Text compares exactly. NULLs contradict
+    nothing, and neither do keys or values that the owner lacks.
+    """
+    found = _facts(df, {key: facts for key, (_, facts) in owners.items()}, "found_value")
+    counted = found.groupBy("column_name", "key_value", "found_value").agg(F.count(F.lit(1)).alias("n_rows"))
+    owned = reduce(DataFrame.unionByName, (_facts(owner, {key: facts}, "owner_value") for key, (owner, facts) in owners.items()))
+    agreeing = counted.select("column_name", "key_value", F.col("found_value").alias("owner_value"), F.col("n_rows").alias("n_agreeing"))
+    known = owned.join(agreeing, ["column_name", "key_value", "owner_value"], "left")
+    return counted.join(known, ["column_name", "key_value"]).where("found_value != owner_value").select(
+        "column_name", "key_value", "found_value", "owner_value", "n_rows", F.coalesce("n_agreeing", F.lit(0).cast("long")).alias("n_agreeing")
+    )

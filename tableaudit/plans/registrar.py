@@ -18,6 +18,9 @@ CATALOG_COLUMNS = "catalog_columns"
 #: Two deliveries of one term, a week apart, the first one first.
 DELIVERIES = ("enrollment_export_1", "enrollment_export_2")
 
+#: JSON lines of enrollment before they are loaded.
+LANDING = "enrollment_landing"
+
 REGISTRAR_TABLES = [ENROLLMENT, EVENTS, TUTORING, COURSE_CATALOG, ROSTER]
 
 SHARED_TABLES = [
