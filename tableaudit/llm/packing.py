@@ -1,23 +1,22 @@
 """Packing documents into training sequences by harmonic classes.
 
-A sequence of ``capacity`` tokens holds exactly ``k`` pieces of ``capacity // k``
-tokens. A document is cut into as many full sequences as it fills, and the rest
-into the longest such pieces that fit, so every piece belongs to one class and
-every sequence of a class takes a fixed number of pieces. No piece has to be
-compared with another, so each worker packs the documents it reads on its own, in
-one pass and without a shuffle.
-
-When a worker has read all its documents, each class has at most one open sequence.
-Their pieces, fewer than ``capacity`` tokens a class, are joined and cut into full
-sequences, and the last tokens into sequences whose lengths are powers of two.
-Padding thus arises only where ``k`` doesn't divide the capacity.
+A document belongs to class ``k`` if ``k`` of its length fit into a sequence but not ``k + 1``.
+A sequence takes exactly ``k`` whole documents of class ``k``, so no document has to be compared
+with another, and each worker packs the documents it reads on its own, in one pass and without a
+shuffle.
+
+The room that is left takes short documents, which form the last class, and pieces of documents
+that are cut anyway because they are longer than a sequence. Only where a worker has too few of
+these does it cut a document that would have fitted. At most ``capacity // 64`` tokens of a
+sequence stay empty, and when a worker has read everything, its last tokens go into sequences
+whose lengths are powers of two.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -47,22 +46,26 @@ def rank_encoder(path: str) -> Callable[[str], np.ndarray]:
     return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
 
 
-def piece_length(rest: int, capacity: int) -> int:
-    """The longest length up to ``rest`` of which ``capacity`` holds a whole number with the least padding."""
-    if rest >= capacity:
-        return capacity
-    return capacity // -(-capacity // rest)
+#: Documents of which at least this many fit into a sequence form the last class, which fills gaps.
+SHORT_CLASS = 8
+#: Sequences a worker keeps open until it has something to fill their gaps.
+MOST_WAITING = 64
 
 
 class HarmonicPacker:
     """Takes documents one by one and yields their placed pieces.
 
-    A piece is ``(row, start, ids, doc_tokens, sequence, offset)``.
+    A piece is ``(row, start, ids, doc_tokens, sequence, offset)``. What is kept in memory is a few
+    dozen sequences, however many documents come.
     """
 
     def __init__(self, capacity: int = CAPACITY):
         self.capacity = capacity
         self.open: dict[int, list[tuple]] = defaultdict(list)
+        self.waiting: deque[list[tuple]] = deque()
+        self.short: deque[tuple] = deque()
+        self.cut: deque[tuple] = deque()
+        self.stock = 0
         self.sequences = 0
 
     def _close(self, pieces: list[tuple]) -> Iterator[tuple]:
@@ -72,29 +75,77 @@ class HarmonicPacker:
             offset += len(ids)
         self.sequences += 1
 
+    def _gap(self, pieces: list[tuple]) -> int:
+        return self.capacity - sum(len(piece[2]) for piece in pieces)
+
+    def _keep(self, piece: tuple, queue: deque[tuple]) -> None:
+        queue.append(piece)
+        self.stock += len(piece[2])
+
+    def _take(self, queue: deque[tuple], room: int) -> tuple:
+        """The next piece of ``queue``, or as much of it as there is room for."""
+        row, start, ids, total = queue.popleft()
+        if len(ids) > room:
+            queue.appendleft((row, start + room, ids[room:], total))
+        self.stock -= min(room, len(ids))
+        return row, start, ids[:room], total
+
+    def _filled(self, pieces: list[tuple]) -> Iterator[tuple]:
+        """Closes a sequence after filling its gap, for which the stock must suffice."""
+        gap = self._gap(pieces)
+        while gap > self.capacity // 64:
+            whole = self.short and len(self.short[0][2]) <= gap
+            # A large gap takes a long piece of a cut document, a small one whole documents where they fit.
+            queue = self.cut if self.cut and (gap * SHORT_CLASS > self.capacity or not whole) else self.short
+            pieces.append(self._take(queue, gap))
+            gap -= len(pieces[-1][2])
+        return self._close(pieces)
+
+    def _settle(self, most_waiting: int, most_stock: int) -> Iterator[tuple]:
+        while self.waiting:
+            if self.stock >= self._gap(self.waiting[0]):
+                yield from self._filled(self.waiting.popleft())
+            elif len(self.waiting) > most_waiting:
+                for piece in self.waiting.pop():
+                    self._keep(piece, self.cut)
+            else:
+                break
+        while self.stock > most_stock:
+            yield from self._filled([])
+
     def add(self, row: object, ids: np.ndarray) -> Iterator[tuple]:
-        start, total = 0, len(ids)
-        while start < total:
-            length = piece_length(total - start, self.capacity)
-            pieces = self.open[length]
-            pieces.append((row, start, ids[start : start + length], total))
-            start += length
-            if len(pieces) == self.capacity // length:
-                del self.open[length]
-                yield from self._close(pieces)
+        total = len(ids)
+        start = total - total % self.capacity
+        for at in range(0, start, self.capacity):
+            yield from self._close([(row, at, ids[at : at + self.capacity], total)])
+        if start == total:
+            return
+        rest = (row, start, ids[start:], total)
+        count = self.capacity // (total - start)
+        if start:
+            self._keep(rest, self.cut)
+        elif count >= SHORT_CLASS:
+            self._keep(rest, self.short)
+        else:
+            self.open[count].append(rest)
+            if len(self.open[count]) == count:
+                self.waiting.append(self.open.pop(count))
+        yield from self._settle(MOST_WAITING, MOST_WAITING * self.capacity)
 
     def finish(self) -> Iterator[tuple]:
-        rest = [piece for length in sorted(self.open, reverse=True) for piece in self.open[length]]
+        yield from self._settle(0, self.capacity)
+        rest = deque(piece for count in sorted(self.open) for piece in self.open[count])
+        rest.extend(self.short)
+        rest.extend(self.cut)
         self.open.clear()
-        left = sum(len(piece[2]) for piece in rest)
+        self.short.clear()
+        self.cut.clear()
+        self.stock = left = sum(len(piece[2]) for piece in rest)
         while left:
-            size = min(self.capacity, 1 << (left.bit_length() - 1)) if left < self.capacity else self.capacity
+            size = min(self.capacity, 1 << (left.bit_length() - 1))
             taken, room = [], size
             while room:
-                row, start, ids, total = rest.pop(0)
-                taken.append((row, start, ids[:room], total))
-                if len(ids) > room:
-                    rest.insert(0, (row, start + room, ids[room:], total))
+                taken.append(self._take(rest, room))
                 room -= len(taken[-1][2])
             left -= size
             yield from self._close(taken)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tableaudit.llm.packing import pack_documents, piece_length
+from tableaudit.llm.packing import HarmonicPacker, pack_documents
 
 SCHEMA = "doc_id long, text string, start string, sequence_id string"
 
@@ -55,8 +55,25 @@ def test_repeated_rows_are_packed_once_each_and_an_empty_table_gives_nothing(spa
     assert _pack(spark, folder, []) == []
 
 
-def test_piece_lengths_fill_sequences():
-    for rest in range(1, 3000):
-        length = piece_length(rest, 1024)
-        assert 0 < length <= min(rest, 1024)
-        assert 1024 - 1024 // length * length < 32
+@pytest.mark.parametrize("longest", [40, 300, 700, 1024, 5000])
+def test_most_documents_stay_whole(longest):
+    random = np.random.default_rng(longest)
+    lengths = random.integers(1, longest + 1, 4000)
+    packer, pieces = HarmonicPacker(), []
+    for row, length in enumerate(lengths):
+        pieces += packer.add(row, np.arange(length, dtype=np.uint32))
+        assert len(packer.waiting) <= 64 and packer.stock <= 65 * 1024
+    pieces += packer.finish()
+    parts, used = defaultdict(list), defaultdict(int)
+    for row, start, ids, total, sequence, offset in pieces:
+        assert total == lengths[row] and offset == used[sequence]
+        assert ids.tolist() == list(range(start, start + len(ids)))
+        parts[row].append((start, len(ids)))
+        used[sequence] += len(ids)
+    for row, length in enumerate(lengths):
+        ends = [0, *(start + n for start, n in sorted(parts[row]))]
+        assert [start for start, _ in sorted(parts[row])] == ends[:-1] and ends[-1] == length
+    assert max(used.values()) <= 1024
+    assert sum(1024 - n for n in used.values() if n & (n - 1)) < 0.016 * lengths.sum()
+    fitting = [row for row, length in enumerate(lengths) if length <= 1024]
+    assert sum(len(parts[row]) == 1 for row in fitting) > 0.7 * len(fitting)
