@@ -81,16 +81,17 @@ def duplicate_key_detail(
     """For each key group of two or more rows: key values, ``n_rows`` and ``differing_columns``.
 
     ``differing_columns`` lists, in table order, the other columns (except
-    ``ignore``) that do not hold one single value across the group. Uses
-    min/max per column, so the whole detail is one combinable aggregation;
-    ``extra_aggs`` are computed in the same pass and kept.
+    ``ignore``) that do not hold one single value across the group. Keys are
+    counted first, and only rows of repeated keys are compared, by minimum and
+    maximum of each column; ``extra_aggs`` are computed in the same pass and kept.
     """
     names = unique_names(key)
     require_columns(df, names)
     others = [f for f in df.schema.fields if f.name not in names and f.name not in ignore]
     aggs = [F.count(F.lit(1)).alias("n_rows"), *extra_aggs]
     aggs += [_varies(col(f.name), f.dataType).alias(f"__ta_v{i}") for i, f in enumerate(others)]
-    grouped = df.groupBy(*[col(n) for n in names]).agg(*aggs).where(F.col("n_rows") > 1)
+    repeated = duplicate_key_rows(df, names, "__ta_n").drop("__ta_n")
+    grouped = repeated.groupBy(*[col(n) for n in names]).agg(*aggs)
     flags = [F.when(F.col(f"__ta_v{i}"), F.lit(f.name)) for i, f in enumerate(others)]
     differing = F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else F.array().cast("array<string>")
     extra = [c for c in grouped.columns if c not in names and not c.startswith("__ta_v") and c != "n_rows"]
