@@ -10,6 +10,8 @@ decides which sets the next level counts. Pruning is exact:
 * a superset of a unique set is never a minimal key, and is not counted;
 * ``D(X ∪ {a}) <= D(X) * D(a)``, so a set whose bound is below the number of
   distinct rows cannot be unique and is not counted;
+* two distinct rows that agree on ``X`` prove that ``X`` isn't unique. Neighbors in a sorted
+  table agree on many columns, so comparing them rules out most sets of three columns uncounted;
 * ``X -> A`` is tested only when no subset of ``X`` already determines ``A``.
 
 Counts are of distinct value combinations with NULL equal to NULL, so they are
@@ -19,13 +21,17 @@ table is ever materialised.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableaudit.functions.columns import col, quote, require_columns, unique_names
 from tableaudit.operators.cardinality import DEFAULT_BATCH_SIZE, group_count_table
@@ -107,6 +113,59 @@ def _holds_known_dependency(counter: LatticeCounter, combo: Sequence[str]) -> bo
     return False
 
 
+#: Types whose values Arrow finds equal exactly when grouping does.
+_SAME_IN_ARROW = (T.StringType, T.IntegralType, T.DecimalType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def _shared_by_neighbors(df: DataFrame, order: Sequence[str], sets: Sequence[frozenset]) -> set[int]:
+    """Numbers of the ``sets`` on which two distinct rows agree that are neighbors when sorted by ``order``.
+
+    ``order`` names all columns, so equal rows lie side by side and no value is too frequent to be split.
+    """
+    bit = {c: 1 << i for i, c in enumerate(order)}
+    wanted = np.array([sum(bit[c] for c in s) for s in sets], np.int64)
+    whole_row = (1 << len(order)) - 1
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, open_ = [], np.arange(len(wanted))
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            rows = pa.Table.from_batches([*last, batch]).combine_chunks()
+            last = [batch.slice(batch.num_rows - 1)]
+            agreed = np.zeros(rows.num_rows - 1, np.int64)
+            for i, column in enumerate(rows.columns):
+                one, other = column.slice(1), column.slice(0, rows.num_rows - 1)
+                same = pc.or_(pc.fill_null(pc.equal(one, other), False), pc.and_(one.is_null(), other.is_null()))
+                agreed |= same.to_numpy().astype(np.int64) << i
+            found = np.zeros(len(open_), bool)
+            for mask in np.unique(agreed[agreed != whole_row]):
+                found |= wanted[open_] & mask == wanted[open_]
+            yield pa.RecordBatch.from_arrays([pa.array(open_[found], pa.int32())], names=["number"])
+            open_ = open_[~found]
+
+    by = [col(c) for c in order]
+    in_order = df.select(*by).repartitionByRange(*by).sortWithinPartitions(*by)
+    return {row["number"] for row in in_order.mapInArrow(compare, "number int").distinct().collect()}
+
+
+def _not_ruled_out(counter: LatticeCounter, level: Sequence[frozenset]) -> list[frozenset]:
+    """``level`` without sets that neighbors prove not unique, as long as a sort saves a batch of counts."""
+    left, columns = list(level), counter.columns
+    if len(columns) > 62 or not all(isinstance(counter.df.schema[c].dataType, _SAME_IN_ARROW) for c in columns):
+        return left
+    few_values_first = sorted(columns, key=lambda c: counter.known[frozenset([c])])
+    pivots = set(columns)
+    while pivots and len(left) > counter.batch_size:
+        pivot = max(sorted(pivots), key=lambda c: sum(c in s for s in left))
+        pivots.remove(pivot)
+        shared = _shared_by_neighbors(counter.df, [pivot, *(c for c in few_values_first if c != pivot)], left)
+        left = [s for i, s in enumerate(left) if i not in shared]
+        if len(shared) < counter.batch_size:
+            break
+    return left
+
+
 def candidate_keys(counter: LatticeCounter, max_size: int = 3) -> list[tuple[str, ...]]:
     """Every minimal unique column set of at most ``max_size`` columns, in table order.
 
@@ -131,6 +190,8 @@ def candidate_keys(counter: LatticeCounter, max_size: int = 3) -> list[tuple[str
             if size > 2 and _holds_known_dependency(counter, combo):
                 continue
             level.append(s)
+        if size > 2:
+            level = _not_ruled_out(counter, level)
         counter.count(level)
         keys += [s for s in level if counter.d(s) == total]
     return [tuple(counter.ordered(k)) for k in keys]

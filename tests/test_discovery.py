@@ -191,3 +191,15 @@ def test_a_lossy_design_is_noticed(spark):
     lossy = [D.Relation(["a", "b", "c"], ["a", "b", "c"], "key", [frozenset("abc")]), D.Relation(["a", "d", "e"], ["a"], "key", [frozenset("a")])]
     check = D.join_check(df, lossy).first()
     assert check.n_spurious > 0 and check.n_missing == 0 and not check.is_lossless
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_keys_found_after_comparing_neighbors(spark, seed):
+    """A batch of one set makes the search compare neighbors before it counts sets of three columns."""
+    pick, names = random.Random(seed), "abcdef"
+    rows = [tuple(pick.choice([None, *range(2 + i)]) for i in range(len(names))) for _ in range(25)]
+    rows += rows[:5]
+    unique = [s for n in (1, 2, 3, 4) for s in combinations(range(len(names)), n) if len({tuple(r[i] for i in s) for r in rows}) == len(set(rows))]
+    wanted = {tuple(names[i] for i in s) for s in unique if not any(set(u) < set(s) for u in unique)}
+    counter = D.LatticeCounter(spark.createDataFrame(rows, ", ".join(f"{c} int" for c in names)), batch_size=1)
+    assert wanted and set(D.candidate_keys(counter, max_size=4)) == wanted
