@@ -1,46 +1,34 @@
 """Discovery of keys and functional dependencies from the rows.
 
-The search is level-wise over the lattice of column sets: all sets of one
-column are counted in one Spark job, then the sets of two columns that can
-still matter, then three. Each level is one batched ``GROUPING SETS``
-aggregation (:func:`tableaudit.operators.cardinality.group_count_table`);
-only one number per set, ``D(X)``, returns to the driver, and the driver only
-decides which sets the next level counts. Pruning is exact:
-
-* a superset of a unique set is never a minimal key, and is not counted;
-* ``D(X ∪ {a}) <= D(X) * D(a)``, so a set whose bound is below the number of
-  distinct rows cannot be unique and is not counted;
-* two distinct rows that agree on ``X`` prove that ``X`` isn't unique. Neighbors in a sorted
-  table agree on many columns, so comparing them rules out most sets of three columns uncounted;
-* ``X -> A`` is tested only when no subset of ``X`` already determines ``A``.
-
-Counts are of distinct value combinations with NULL equal to NULL, so they are
-the same on the table and on its distinct rows: no deduplicated copy of the
-table is ever materialised.
+The searches run on the driver over column sets, and ask the table only whether one set
+determines another (:class:`tableaudit.operators.agreement.Agreement`). Pairs of rows that
+agree on many columns refute most sets without a look at the whole table; what is left is
+checked on all rows. Pruning is exact: a superset of a unique set is never a minimal key, and
+``X -> A`` is tested only when no subset of ``X`` already determines ``A``.
+
+Dependencies take NULL as equal to NULL, so they are the same on the table and on its distinct
+rows: no deduplicated copy of the table is ever materialised.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tableaudit.functions.columns import col, quote, require_columns, unique_names
+from tableaudit.functions.columns import col, require_columns, unique_names
+from tableaudit.operators.agreement import Agreement
 from tableaudit.operators.cardinality import DEFAULT_BATCH_SIZE, group_count_table
 
 
 class LatticeCounter:
-    """Exact ``D(X)`` for column sets of one table, counted on demand in batches.
+    """Exact ``D(X)`` and dependencies for column sets of one table, found out on demand.
 
-    Sets are identified by frozensets of names; counts already known are never
+    Sets are identified by frozensets of names; what is known already is never
     recomputed. :meth:`count` runs one Spark job for all missing sets.
     """
 
@@ -50,6 +38,7 @@ class LatticeCounter:
         self.batch_size = batch_size
         self.known: dict[frozenset, int] = {}
         self.jobs = 0
+        self.agreement = Agreement(df)
 
     def count(self, sets: Iterable[Iterable[str]]) -> None:
         missing = []
@@ -80,120 +69,29 @@ class LatticeCounter:
         return [c for c in self.columns if c in s]
 
     def of_projection(self, names: Iterable[str]) -> LatticeCounter:
-        """The counter of the table's projection on ``names``; both share what they count."""
+        """The counter of the table's projection on ``names``; both share what they find out."""
         part = LatticeCounter(self.df, self.batch_size)
-        part.columns, part.known = self.ordered(names), self.known
+        part.columns, part.known, part.agreement = self.ordered(names), self.known, self.agreement
         return part
 
-    def last_of_chain(self, start: frozenset, steps: Sequence[str], holds: Callable[[frozenset], bool], sets: Callable[[frozenset], Iterable]) -> int:
-        """How many ``steps`` can be added to ``start`` one after another while ``holds`` stays true.
+    def determine(self, tests: Iterable[tuple[Iterable[str], Iterable[str]]]) -> list[bool]:
+        """Whether ``X -> Y`` holds for each ``(X, Y)`` of ``tests``."""
+        return self.agreement.determine(tests)
 
-        ``holds`` must not become true again once it is false. What it needs, ``sets``, is counted in one job.
-        """
-        chain = [start.symmetric_difference(steps[: i + 1]) for i in range(len(steps))]
-        self.count(s for c in chain for s in sets(c) if s)
-        return next((i for i, c in enumerate(chain) if not holds(c)), len(chain))
-
-
-def _upper_bound(counter: LatticeCounter, s: frozenset) -> int:
-    """An upper bound of ``D(s)`` from counts already known, counting nothing new."""
-    if s in counter.known:
-        return counter.known[s]
-    return min(_upper_bound(counter, s - {c}) * counter.known[frozenset([c])] for c in s)
-
-
-def _holds_known_dependency(counter: LatticeCounter, combo: Sequence[str]) -> bool:
-    """Whether some ``a -> c`` between members of ``combo`` is known from counted pairs."""
-    for a in combo:
-        da = counter.known[frozenset([a])]
-        for c in combo:
-            pair = frozenset([a, c])
-            if c != a and counter.known.get(pair) == da:
-                return True
-    return False
-
-
-#: Types whose values Arrow finds equal exactly when grouping does.
-_SAME_IN_ARROW = (T.StringType, T.IntegralType, T.DecimalType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
-
-
-def _shared_by_neighbors(df: DataFrame, order: Sequence[str], sets: Sequence[frozenset]) -> set[int]:
-    """Numbers of the ``sets`` on which two distinct rows agree that are neighbors when sorted by ``order``.
-
-    ``order`` names all columns, so equal rows lie side by side and no value is too frequent to be split.
-    """
-    bit = {c: 1 << i for i, c in enumerate(order)}
-    wanted = np.array([sum(bit[c] for c in s) for s in sets], np.int64)
-    whole_row = (1 << len(order)) - 1
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, open_ = [], np.arange(len(wanted))
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            rows = pa.Table.from_batches([*last, batch]).combine_chunks()
-            last = [batch.slice(batch.num_rows - 1)]
-            agreed = np.zeros(rows.num_rows - 1, np.int64)
-            for i, column in enumerate(rows.columns):
-                one, other = column.slice(1), column.slice(0, rows.num_rows - 1)
-                same = pc.or_(pc.fill_null(pc.equal(one, other), False), pc.and_(one.is_null(), other.is_null()))
-                agreed |= same.to_numpy().astype(np.int64) << i
-            found = np.zeros(len(open_), bool)
-            for mask in np.unique(agreed[agreed != whole_row]):
-                found |= wanted[open_] & mask == wanted[open_]
-            yield pa.RecordBatch.from_arrays([pa.array(open_[found], pa.int32())], names=["number"])
-            open_ = open_[~found]
-
-    by = [col(c) for c in order]
-    in_order = df.select(*by).repartitionByRange(*by).sortWithinPartitions(*by)
-    return {row["number"] for row in in_order.mapInArrow(compare, "number int").distinct().collect()}
-
-
-def _not_ruled_out(counter: LatticeCounter, level: Sequence[frozenset]) -> list[frozenset]:
-    """``level`` without sets that neighbors prove not unique, as long as a sort saves a batch of counts."""
-    left, columns = list(level), counter.columns
-    if len(columns) > 62 or not all(isinstance(counter.df.schema[c].dataType, _SAME_IN_ARROW) for c in columns):
-        return left
-    few_values_first = sorted(columns, key=lambda c: counter.known[frozenset([c])])
-    pivots = set(columns)
-    while pivots and len(left) > counter.batch_size:
-        pivot = max(sorted(pivots), key=lambda c: sum(c in s for s in left))
-        pivots.remove(pivot)
-        shared = _shared_by_neighbors(counter.df, [pivot, *(c for c in few_values_first if c != pivot)], left)
-        left = [s for i, s in enumerate(left) if i not in shared]
-        if len(shared) < counter.batch_size:
-            break
-    return left
+    def unique(self, sets: Iterable[Iterable[str]]) -> list[bool]:
+        """Whether no two distinct rows agree on each of ``sets``."""
+        return self.determine((s, self.columns) for s in sets)
 
 
 def candidate_keys(counter: LatticeCounter, max_size: int = 3) -> list[tuple[str, ...]]:
     """Every minimal unique column set of at most ``max_size`` columns, in table order.
 
-    Unique means no two distinct rows agree on the set: ``D(X)`` equals the
-    number of distinct rows. Level ``k`` counts only the sets that contain no
-    smaller key, whose upper bound reaches the number of distinct rows, and
-    that hold no pair ``a, c`` with ``a -> c`` already known: such a set is
-    unique only if it stays unique without ``c``, so it is never minimal.
+    Unique means no two distinct rows agree on the set. Sets that contain a smaller key are not tested.
     """
-    cols = counter.columns
-    counter.count([[c] for c in cols] + [cols])
-    total = counter.n_distinct_rows
     keys: list[frozenset] = []
     for size in range(1, max_size + 1):
-        level = []
-        for combo in combinations(cols, size):
-            s = frozenset(combo)
-            if any(k <= s for k in keys):
-                continue
-            if size > 1 and _upper_bound(counter, s) < total:
-                continue
-            if size > 2 and _holds_known_dependency(counter, combo):
-                continue
-            level.append(s)
-        if size > 2:
-            level = _not_ruled_out(counter, level)
-        counter.count(level)
-        keys += [s for s in level if counter.d(s) == total]
+        level = [frozenset(c) for c in combinations(counter.columns, size) if not any(k.issubset(c) for k in keys)]
+        keys += [s for s, unique in zip(level, counter.unique(level)) if unique]
     return [tuple(counter.ordered(k)) for k in keys]
 
 
@@ -206,34 +104,21 @@ class Dependency:
 def minimal_dependencies(counter: LatticeCounter, max_lhs: int = 2) -> list[Dependency]:
     """Every minimal ``X -> A`` with ``|X| <= max_lhs`` that the rows satisfy.
 
-    ``X -> A`` holds when ``D(X) = D(X ∪ {A})``. It is minimal when no proper
+    ``X -> A`` holds when no two rows agree on ``X`` alone. It is minimal when no proper
     subset of ``X`` determines ``A``; the empty set determines ``A`` when ``A``
     has at most one value, and then ``A`` is reported only with ``X = ()``.
     """
     cols = counter.columns
-    counter.count([[c] for c in cols])
     found: list[Dependency] = []
     determined: dict[str, list[frozenset]] = {a: [] for a in cols}
-    for a in cols:
-        if counter.d([a]) <= 1:
-            found.append(Dependency((), a))
-            determined[a].append(frozenset())
-    for size in range(1, max_lhs + 1):
-        tests = []
-        for combo in combinations(cols, size):
-            x = frozenset(combo)
-            for a in cols:
-                if a in x or any(s <= x for s in determined[a]):
-                    continue
-                tests.append((x, a))
-        counter.count([x for x, _ in tests] + [cols])
-        # A unique determinant determines everything: no need to count X ∪ {A}.
-        counter.count([x | {a} for x, a in tests if counter.d(x) < counter.n_distinct_rows])
-        for x, a in tests:
-            if counter.d(x) == counter.n_distinct_rows or counter.d(x) == counter.d(x | {a}):
+    for size in range(max_lhs + 1):
+        tests = [
+            (frozenset(x), a) for x in combinations(cols, size) for a in cols
+            if a not in x and not any(s.issubset(x) for s in determined[a])
+        ]
+        for (x, a), holds in zip(tests, counter.determine((x, [a]) for x, a in tests)):
+            if holds:
                 found.append(Dependency(tuple(counter.ordered(x)), a))
-        for x, a in tests:
-            if counter.d(x) == counter.n_distinct_rows or counter.d(x) == counter.d(x | {a}):
                 determined[a].append(x)
     return found
 
@@ -286,28 +171,25 @@ def keys_and_largest_non_keys(counter: LatticeCounter) -> tuple[list[frozenset],
     """Every candidate key, of any size, and every largest column set that isn't unique.
 
     A set is unique exactly if it holds a column from outside each largest non-key. The
-    minimal sets with this property over the non-keys found so far are thus either keys, or
-    grow into non-keys not seen yet. When all of them are keys, both lists are complete.
+    minimal sets with this property over the non-keys known so far are thus either keys, or
+    show non-keys not seen yet. When all of them are keys, both lists are complete.
     """
     columns = frozenset(counter.columns)
     non_keys: list[frozenset] = []
     candidates = [frozenset()]
     while True:
-        counter.count([*(c for c in candidates if c), columns])
-        total = counter.n_distinct_rows
-        small = next((c for c in candidates if (counter.d(c) if c else min(1, total)) < total), None)
-        if small is None:
-            return sorted(candidates, key=lambda k: (len(k), counter.ordered(k))), non_keys
-        grown, rest = small, [c for c in counter.columns if c not in small]
-        while rest:
-            n = counter.last_of_chain(grown, rest, lambda s: counter.d(s) < total, lambda s: [s])
-            # The column after them would make the set unique, also when it has grown further.
-            grown, rest = grown.union(rest[:n]), rest[n + 1 :]
-        non_keys.append(grown)
-        outside = columns - grown
-        hit = [c for c in candidates if c & outside]
-        more = {c | {o} for c in candidates if not c & outside for o in outside}
-        candidates = hit + [m for m in more if not any(o < m for o in more) and not any(h <= m for h in hit)]
+        for shared in counter.agreement.largest_shared(columns):
+            if any(shared <= n for n in non_keys):
+                continue
+            non_keys.append(shared)
+            outside = columns - shared
+            hit = [c for c in candidates if c & outside]
+            more = {c | {o} for c in candidates if not c & outside for o in outside}
+            candidates = hit + [m for m in more if not any(o < m for o in more) and not any(h <= m for h in hit)]
+        if all(counter.unique(candidates)):
+            largest = [n for n in non_keys if not any(n < other for other in non_keys)]
+            in_order = [sorted(sets, key=lambda s: (len(s), counter.ordered(s))) for sets in (candidates, largest)]
+            return in_order[0], in_order[1]
 
 
 def textbook_normal_form(df: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> TextbookVerdict:
@@ -328,11 +210,10 @@ def textbook_normal_form(df: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) ->
     whole = [(m - {a}, a) for m in non_keys for a in counter.ordered(m)]
     partial = [(k - {c}, a) for k in keys for c in counter.ordered(k) for a in others]
     tests = list(dict.fromkeys(partial + whole))
-    counter.count(s for x, a in tests for s in (x, x | {a}) if s)
     violations = []
     nf2 = nf3 = bcnf = True
-    for x, a in tests:
-        if (counter.d(x) if x else 1) != counter.d(x | {a}):
+    for (x, a), holds in zip(tests, counter.determine((x, [a]) for x, a in tests)):
+        if not holds:
             continue
         bcnf = False
         kinds = ["BCNF"]
@@ -415,26 +296,19 @@ def synthesize_3nf(counter: LatticeCounter, fds: Sequence[Dependency]) -> list[R
     return kept
 
 
-def _determines(counter: LatticeCounter, x: frozenset, name: str) -> bool:
-    return (counter.d(x) if x else 1) == counter.d(x | {name})
-
-
 def _violation(counter: LatticeCounter, keys: Sequence[frozenset], non_keys: Sequence[frozenset]) -> tuple[frozenset, list[str]] | None:
     """A smallest determinant that breaks 3NF, with all it determines outside every key; ``None`` in 3NF."""
     prime = frozenset(c for k in keys for c in k)
     tests = [(m - {a}, a) for m in non_keys for a in counter.ordered(m - prime)]
-    counter.count(s for x, a in tests for s in (x, x | {a}) if s)
-    for x, name in tests:
-        if not _determines(counter, x, name):
-            continue
-        rest = counter.ordered(x)
-        while rest:
-            n = counter.last_of_chain(x, rest, lambda s: _determines(counter, s, name), lambda s: [s, s | {name}])
-            x, rest = x.difference(rest[:n]), rest[n + 1 :]
-        others = counter.ordered(frozenset(counter.columns) - x - prime)
-        counter.count(s for a in others for s in (x, x | {a}) if s)
-        return x, [a for a in others if _determines(counter, x, a)]
-    return None
+    broken = next((t for t, holds in zip(tests, counter.determine((x, [a]) for x, a in tests)) if holds), None)
+    if broken is None:
+        return None
+    x, name = broken
+    for c in counter.ordered(x):
+        if counter.determine([(x - {c}, [name])])[0]:
+            x = x - {c}
+    others = counter.ordered(frozenset(counter.columns) - x - prime)
+    return x, [a for a, holds in zip(others, counter.determine((x, [a]) for a in others)) if holds]
 
 
 def split_into_3nf(counter: LatticeCounter, relations: Sequence[Relation]) -> list[Relation]:
@@ -517,51 +391,25 @@ def keys_within_groups(
     identifies the distinct rows inside every group of ``by`` values.
 
     A set holds in a group when no two distinct rows of the group agree on it
-    (NULL equal to NULL): its count in the group equals the group's count of
-    distinct rows. Each level is one job: the sets and the set of all
-    columns are counted per group in one batched plan, each group's counts
-    are compared with its own total on the executors (a window over the
-    group columns, no join), and only one row per set
-    (groups where it holds, groups in all) reaches the driver. Supersets of a
-    set that holds are not counted. ``unique_overall`` tells whether the set
-    also identifies the distinct rows of the whole table, groups ignored.
+    (NULL equal to NULL). It holds in every group exactly if it is unique in the
+    whole table together with ``by``. Supersets of a set that holds are not
+    tested. ``unique_overall`` tells whether the set also identifies the
+    distinct rows of the whole table, groups ignored.
     """
     by = unique_names(by)
     if not by:
         raise ValueError("keys within groups need group columns; use candidate_keys for the whole table")
     require_columns(df, by)
     cols = [c for c in df.columns if c not in by]
-    everything = frozenset(cols)
+    counter = LatticeCounter(df, batch_size)
     found: list[frozenset] = []
-    n_groups = 0
     for size in range(1, max_size + 1):
-        level = [frozenset(c) for c in combinations(cols, size) if not any(k <= frozenset(c) for k in found)]
-        if not level:
-            break
-        counts, canon = group_count_table(df, [sorted(s) for s in level] + [cols], batch_size, by=by)
-        index = {frozenset(names): i for i, names in enumerate(canon)}
-        # Each group's total sits beside its counts: a window over the group
-        # columns holds one row per set, so a hot group stays small.
-        group = Window.partitionBy(*[col(b) for b in by])
-        total = F.max(F.when(F.col("set_index") == index[everything], F.col("n_groups"))).over(group)
-        with_total = counts.withColumn("__ta_total", total)
-        per_set = with_total.groupBy("set_index").agg(
-            F.count(F.lit(1)).alias("n_groups"),
-            F.sum(F.when(F.col("n_groups") == F.col("__ta_total"), 1).otherwise(0)).alias("n_holding"),
-        )
-        result = {r["set_index"]: (int(r["n_groups"]), int(r["n_holding"])) for r in per_set.collect()}
-        n_groups = result.get(index[everything], (0, 0))[0]
-        for s in level:
-            groups, holding = result.get(index[s], (0, 0))
-            if groups == holding:
-                found.append(s)
+        level = [frozenset(c) for c in combinations(cols, size) if not any(k.issubset(c) for k in found)]
+        found += [s for s, unique in zip(level, counter.unique(s.union(by) for s in level)) if unique]
     if not found:
         return []
-    counter = LatticeCounter(df, batch_size)
-    counter.count(found + [df.columns])
-    return [
-        GroupedKey(tuple(counter.ordered(k)), n_groups, counter.d(k) == counter.n_distinct_rows) for k in found
-    ]
+    n_groups = counter.d(by)
+    return [GroupedKey(tuple(counter.ordered(k)), n_groups, unique) for k, unique in zip(found, counter.unique(found))]
 
 
 def verdict_frame(spark, table_name: str, v: TextbookVerdict) -> DataFrame:

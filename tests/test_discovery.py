@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from tableaudit.operators import discovery as D
+from tableaudit.operators.cardinality import group_count_table
 
 SCHEMA = "a int, b string, c int, d string, e int"
 
@@ -203,3 +204,22 @@ def test_keys_found_after_comparing_neighbors(spark, seed):
     wanted = {tuple(names[i] for i in s) for s in unique if not any(set(u) < set(s) for u in unique)}
     counter = D.LatticeCounter(spark.createDataFrame(rows, ", ".join(f"{c} int" for c in names)), batch_size=1)
     assert wanted and set(D.candidate_keys(counter, max_size=4)) == wanted
+
+
+@pytest.fixture
+def counted(monkeypatch):
+    """The column sets whose values are counted on all rows, each of which moves most of a large table."""
+    sets = []
+
+    def count(df, column_sets, *more, **named):
+        sets.extend(map(frozenset, column_sets))
+        return group_count_table(df, sets[-len(column_sets):], *more, **named)
+
+    monkeypatch.setattr(D, "group_count_table", count)
+    return sets
+
+
+def test_a_design_counts_no_column_sets(spark, counted):
+    counter = D.LatticeCounter(spark.createDataFrame(WIDER, SCHEMA))
+    relations = D.split_into_3nf(counter, D.synthesize_3nf(counter, D.minimal_dependencies(counter, 2)))
+    assert relations and not counted
