@@ -223,3 +223,8 @@ def test_a_design_counts_no_column_sets(spark, counted):
     counter = D.LatticeCounter(spark.createDataFrame(WIDER, SCHEMA))
     relations = D.split_into_3nf(counter, D.synthesize_3nf(counter, D.minimal_dependencies(counter, 2)))
     assert relations and not counted
+
+
+def test_candidate_keys_count_no_column_sets(spark, counted):
+    keys = D.candidate_keys(D.LatticeCounter(spark.createDataFrame(WIDER, SCHEMA)), 3)
+    assert keys == brute_keys(WIDER) and not counted
