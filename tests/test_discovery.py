@@ -228,3 +228,9 @@ def test_a_design_counts_no_column_sets(spark, counted):
 def test_candidate_keys_count_no_column_sets(spark, counted):
     keys = D.candidate_keys(D.LatticeCounter(spark.createDataFrame(WIDER, SCHEMA)), 3)
     assert keys == brute_keys(WIDER) and not counted
+
+
+def test_keys_within_groups_count_the_groups_alone(spark, counted):
+    found = D.keys_within_groups(spark.createDataFrame(WIDER, SCHEMA), ["b"], max_size=2)
+    assert sorted((k.columns, k.n_groups, k.unique_overall) for k in found) == brute_keys_within(WIDER, "b")
+    assert counted == [{"b"}]
