@@ -167,6 +167,25 @@ def _atomic(df: DataFrame) -> bool:
     return not any(isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) for f in df.schema.fields)
 
 
+def _reaching(candidates: Sequence[frozenset], outside: frozenset, columns: Sequence[str]) -> list[frozenset]:
+    """The minimal sets that hold one of ``candidates`` and a column of ``outside``.
+
+    A candidate grown by a column is minimal unless it holds another one that has this column alone of ``outside``.
+    """
+    bit = {c: 1 << i for i, c in enumerate(columns)}
+    rivals: dict[str, list[int]] = {o: [] for o in columns if o in outside}
+    hit, missing = [], []
+    for c in candidates:
+        (hit if c & outside else missing).append(c)
+        if len(c & outside) == 1:
+            rivals[next(iter(c & outside))].append(sum(bit[n] for n in c - outside))
+    grown = []
+    for c in missing:
+        others = ~sum(bit[n] for n in c)
+        grown += [c | {o} for o, sets in rivals.items() if not any(s & others == 0 for s in sets)]
+    return hit + grown
+
+
 def keys_and_largest_non_keys(counter: LatticeCounter) -> tuple[list[frozenset], list[frozenset]]:
     """Every candidate key, of any size, and every largest column set that isn't unique.
 
@@ -183,9 +202,7 @@ def keys_and_largest_non_keys(counter: LatticeCounter) -> tuple[list[frozenset],
                 continue
             non_keys.append(shared)
             outside = columns - shared
-            hit = [c for c in candidates if c & outside]
-            more = {c | {o} for c in candidates if not c & outside for o in outside}
-            candidates = hit + [m for m in more if not any(o < m for o in more) and not any(h <= m for h in hit)]
+            candidates = _reaching(candidates, outside, counter.columns)
         if all(counter.unique(candidates)):
             largest = [n for n in non_keys if not any(n < other for other in non_keys)]
             in_order = [sorted(sets, key=lambda s: (len(s), counter.ordered(s))) for sets in (candidates, largest)]

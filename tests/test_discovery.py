@@ -234,3 +234,8 @@ def test_keys_within_groups_count_the_groups_alone(spark, counted):
     found = D.keys_within_groups(spark.createDataFrame(WIDER, SCHEMA), ["b"], max_size=2)
     assert sorted((k.columns, k.n_groups, k.unique_overall) for k in found) == brute_keys_within(WIDER, "b")
     assert counted == [{"b"}]
+
+
+def test_textbook_forms_count_the_whole_rows_alone(spark, counted):
+    verdict = D.textbook_normal_form(spark.createDataFrame(WIDER, SCHEMA))
+    assert verdict.n_distinct_rows == len(set(WIDER)) and counted == [set(COLUMNS)]
