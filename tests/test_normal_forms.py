@@ -1,6 +1,7 @@
 """Verdict rules on small hand-made tables, one per rule and corner case."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tableaudit.functions.render import report_lines
 from tableaudit.operators.cardinality import group_count_table
@@ -103,3 +104,27 @@ def test_wide_tables(spark, width):
     assert (row.n_rows, _code(row)) == (4, "valid YYNN")
     by_group = group_count_table(df, [[n] for n in names[1:]], 80, by=["c0"])[0]
     assert {(r.n_groups, r.n_rows) for r in by_group.collect()} == {(1, 1)} and by_group.count() == 4 * (width - 1)
+
+
+def test_counts_tell_values_apart_that_hashes_skip(spark):
+    rows = [(["a"], None, 0.0), (["a", None], "", -0.0), ([None, "a"], "", 1.0), (None, None, None), ([], "x", None), (None, None, None)]
+    df = spark.createDataFrame(rows, "a array<string>, b string, c double")
+    counts, sets = group_count_table(df, [["a"], ["b"], ["c"], ["a", "b"], ["b", "c"]])
+    found = {sets[r.set_index]: (r.n_groups, r.n_rows, r.n_all_null) for r in counts.collect()}
+    assert found == {("a",): (5, 6, 2), ("b",): (3, 6, 3), ("c",): (3, 6, 3), ("a", "b"): (5, 6, 2), ("b", "c"): (5, 6, 2)}
+
+
+def test_long_values_are_not_moved_to_count_them(spark):
+    """However long the texts are, the plan exchanges only their hashes."""
+    df = spark.range(10).select(F.col("id").cast("string").alias("key"), F.repeat(F.lit("x"), 1000).alias("text"))
+    counts, _ = group_count_table(df, [["key"], ["text"], ["key", "text"]])
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("text#" in line or "key#" in line for line in moved)
+    assert {r.set_index: r.n_groups for r in counts.collect()} == {0: 10, 1: 1, 2: 10}
+
+
+def test_maps_are_counted_by_value(spark):
+    df = spark.createDataFrame([({"a": 1, "b": 2}, 1), ({"b": 2, "a": 1}, 1), ({"a": 1}, 1), (None, 2)], "m map<string,int>, n int")
+    counts, sets = group_count_table(df, [["m"], ["n"], ["m", "n"]])
+    assert {sets[r.set_index]: (r.n_groups, r.n_all_null) for r in counts.collect()} == {("m",): (3, 1), ("n",): (2, 0), ("m", "n"): (3, 0)}
