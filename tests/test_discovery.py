@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from tableaudit.operators import agreement
 from tableaudit.operators import discovery as D
 from tableaudit.operators.cardinality import group_count_table
 
@@ -239,3 +240,18 @@ def test_keys_within_groups_count_the_groups_alone(spark, counted):
 def test_textbook_forms_count_the_whole_rows_alone(spark, counted):
     verdict = D.textbook_normal_form(spark.createDataFrame(WIDER, SCHEMA))
     assert verdict.n_distinct_rows == len(set(WIDER)) and counted == [set(COLUMNS)]
+
+
+def test_only_the_chosen_rows_are_sorted(spark, scratch_dir, monkeypatch):
+    """Sorting by ranges reads its input twice, which must not be the whole table."""
+    path, sorted_files = f"{scratch_dir}/table", []
+    spark.createDataFrame(WIDER, SCHEMA).write.parquet(path)
+    compare = agreement._shared_by_near_rows
+
+    def noted(rows, *more):
+        sorted_files.append(rows.inputFiles())
+        return compare(rows, *more)
+
+    monkeypatch.setattr(agreement, "_shared_by_near_rows", noted)
+    assert D.candidate_keys(D.LatticeCounter(spark.read.parquet(path)), 3) == brute_keys(WIDER)
+    assert sorted_files[0] and not any(path in f for f in sorted_files[0])
