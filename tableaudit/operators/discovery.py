@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableaudit.functions.columns import col, require_columns, unique_names
-from tableaudit.operators.agreement import Agreement
+from tableaudit.operators.agreement import Agreement, comparable
 from tableaudit.operators.cardinality import DEFAULT_BATCH_SIZE, group_count_table
 
 
@@ -361,32 +361,58 @@ def _join_order(relations: Sequence[Relation], start: Relation) -> list[Relation
     return order
 
 
+def _digest(df: DataFrame, names: Iterable[str]) -> list[Column]:
+    """128 bits, in two halves, of the values of ``names``; those of separate columns combine by XOR."""
+    place = {f.name: (i, f.dataType) for i, f in enumerate(df.schema.fields)}
+    halves = []
+    for half in (0, 1):
+        hashes = []
+        for n in names:
+            value = comparable(col(n), place[n][1])
+            hashes.append(F.xxhash64(F.lit(half), F.lit(place[n][0]), value.isNull(), value))
+        halves.append(reduce(Column.bitwiseXOR, hashes, F.lit(0).cast("long")))
+    return halves
+
+
 def rejoined(df: DataFrame, relations: Sequence[Relation]) -> DataFrame:
     """The distinct rows of ``df``'s projections on the result of :func:`split_into_3nf`, joined on their shared columns.
 
-    NULL equals NULL. The first relation holds a key of the table, and each later one joins by one of its
-    own keys, so no row ever finds several partners. Raises ``ValueError`` if the design has no such order.
+    Each row comes as the digest of its values, ``__ta_a`` and ``__ta_b``: a column is carried only as
+    long as a later relation joins on it, so the joins move little more than keys. Different rows share a
+    digest once in 2**128 cases. NULL equals NULL. The first relation holds a key of the table, and each
+    later one joins by one of its own keys, so no row ever finds several partners. Raises ``ValueError``
+    if the design has no such order.
     """
     order = max((_join_order(relations, r) for r in relations), key=len)
     if len(order) < len(relations):
         raise ValueError("the relations can't be joined by their keys alone")
-    joined = df.select(*[col(c) for c in order[0].columns]).distinct()
-    for relation in order[1:]:
-        there = set(joined.columns)
+    joined, there = None, set()
+    for i, relation in enumerate(order):
+        shared = [c for c in relation.columns if c in there]
+        added = [c for c in relation.columns if c not in there]
+        there |= set(added)
+        later = {c for r in order[i + 1 :] for c in r.columns}
         # Other names, since both sides come from the same table.
-        names = {c: f"__ta_j{i}" for i, c in enumerate(relation.columns)}
-        part = df.select(*[col(c).alias(name) for c, name in names.items()]).distinct()
-        on = [col(c).eqNullSafe(F.col(name)) for c, name in names.items() if c in there]
+        names = {c: f"__ta_j{i}_{k}" for k, c in enumerate(relation.columns) if c in shared or c in later}
+        a, b = _digest(df, added)
+        part = df.select(*[col(c).alias(name) for c, name in names.items()], a.alias("__ta_pa"), b.alias("__ta_pb")).distinct()
+        carried = [F.col(names[c]).alias(c) for c in added if c in later]
+        if joined is None:
+            joined = part.select(*carried, F.col("__ta_pa").alias("__ta_a"), F.col("__ta_pb").alias("__ta_b"))
+            continue
+        on = [col(c).eqNullSafe(F.col(names[c])) for c in shared]
         joined = joined.join(part, reduce(Column.__and__, on, F.lit(True))).select(
-            *[col(c) for c in joined.columns], *[F.col(name).alias(c) for c, name in names.items() if c not in there]
+            *[col(c) for c in joined.columns if c in later], *carried,
+            *[F.col(f"__ta_{half}").bitwiseXOR(F.col(f"__ta_p{half}")).alias(f"__ta_{half}") for half in "ab"],
         )
-    return joined.select(*[col(c) for c in df.columns])
+    return joined
 
 
 def join_check(df: DataFrame, relations: Sequence[Relation]) -> DataFrame:
     """Whether the projections on ``relations`` give back exactly the distinct rows of ``df`` when joined."""
-    sides = df.distinct().withColumn("__ta_side", F.lit(1)).unionByName(rejoined(df, relations).withColumn("__ta_side", F.lit(2)))
-    rows = sides.groupBy(*[col(c) for c in df.columns]).agg(F.bit_or("__ta_side").alias("__ta_side"))
+    a, b = _digest(df, df.columns)
+    sides = df.select(a.alias("__ta_a"), b.alias("__ta_b"), F.lit(1).alias("__ta_side")).unionByName(rejoined(df, relations).withColumn("__ta_side", F.lit(2)))
+    rows = sides.groupBy("__ta_a", "__ta_b").agg(F.bit_or("__ta_side").alias("__ta_side"))
     side = F.col("__ta_side")
     return rows.agg(
         F.count_if(side != 2).alias("n_rows"), F.count_if(side != 1).alias("n_rejoined"),

@@ -255,3 +255,10 @@ def test_only_the_chosen_rows_are_sorted(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(agreement, "_shared_by_near_rows", noted)
     assert D.candidate_keys(D.LatticeCounter(spark.read.parquet(path)), 3) == brute_keys(WIDER)
     assert sorted_files[0] and not any(path in f for f in sorted_files[0])
+
+
+def test_joining_a_design_moves_only_columns_to_join_on(spark):
+    df = spark.createDataFrame(TABLES["triple_key"], SCHEMA)
+    design = [D.Relation(["a", "e"], ["e"], "key", [frozenset("e")]), D.Relation(["b", "c", "d", "e"], ["e"], "dependency", [frozenset("e")])]
+    assert D.rejoined(df, design).columns == ["__ta_a", "__ta_b"]
+    assert tuple(D.join_check(df, design).first()) == (8, 8, 0, 0, True)
