@@ -242,7 +242,8 @@ def test_textbook_forms_count_the_whole_rows_alone(spark, counted):
     assert verdict.n_distinct_rows == len(set(WIDER)) and counted == [set(COLUMNS)]
 
 
-def test_only_the_chosen_rows_are_sorted(spark, scratch_dir, monkeypatch):
+@pytest.mark.parametrize("by", [None, "b"])
+def test_only_the_chosen_rows_are_sorted(spark, scratch_dir, monkeypatch, by):
     """Sorting by ranges reads its input twice, which must not be the whole table."""
     path, sorted_files = f"{scratch_dir}/table", []
     spark.createDataFrame(WIDER, SCHEMA).write.parquet(path)
@@ -253,7 +254,11 @@ def test_only_the_chosen_rows_are_sorted(spark, scratch_dir, monkeypatch):
         return compare(rows, *more)
 
     monkeypatch.setattr(agreement, "_shared_by_near_rows", noted)
-    assert D.candidate_keys(D.LatticeCounter(spark.read.parquet(path)), 3) == brute_keys(WIDER)
+    df = spark.read.parquet(path)
+    if by:
+        assert sorted((k.columns, k.n_groups, k.unique_overall) for k in D.keys_within_groups(df, [by])) == brute_keys_within(WIDER, by)
+    else:
+        assert D.candidate_keys(D.LatticeCounter(df), 3) == brute_keys(WIDER)
     assert sorted_files[0] and not any(path in f for f in sorted_files[0])
 
 
