@@ -22,6 +22,7 @@ Only one row per set comes back to the driver, never the groups themselves.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,14 @@ DEFAULT_BATCH_SIZE = 16
 
 _HASHED_BY_VALUE = (T.BooleanType, T.NumericType, T.BinaryType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
+#: One value in so many is looked at to refute what can't hold before anything is counted on all rows.
+VALUES_PER_LOOK = 64
+#: Facts looked at in one pass over the table.
+FACTS_PER_PASS = 48
+
+#: ``(X, Y)``: ``X`` determines ``Y``; ``(X, None)``: no two rows agree on ``X``.
+Fact = tuple[frozenset, frozenset | None]
+
 _ROWS = "__ta_rows"
 _SET = "set_index"
 
@@ -92,19 +101,92 @@ def _single_set(df: DataFrame, names: tuple[str, ...], index: int, by: Sequence[
     )
 
 
+def _column_hashes(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> tuple[DataFrame, dict[str, int]]:
+    """``by`` and both halves of the hash of each of ``names``, and the number in their names; -1 if a column has no hash."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    number = {n: i for i, n in enumerate(names)}
+    hashes = []
+    for n, i in number.items():
+        if parts := hash_parts(col(n), types[n]):
+            hashes += [F.when(col(n).isNotNull(), F.xxhash64(F.lit(j), *parts)).alias(f"__ta_{half}{i}") for j, half in enumerate("ab")]
+        else:
+            number[n] = -1
+    return df.select(*[col(b) for b in by], *hashes), number
+
+
+def _set_hash(names: Iterable[str], number: dict[str, int]) -> tuple[Column, Column]:
+    """Both halves of the hash of the values of ``names``, the first one NULL only if all of them are."""
+    halves = [[F.col(f"__ta_{half}{number[n]}") for n in names] for half in "ab"]
+    if len(halves[0]) == 1:
+        return halves[0][0], halves[1][0]
+    a, b = (F.xxhash64(F.lit(0), *[F.coalesce(h, F.lit(0)) for h in half]) for half in halves)
+    return (F.when(F.coalesce(*halves[0]).isNotNull(), a) if halves[0] else a), b
+
+
+def _breaking(df: DataFrame, facts: Sequence[Fact]) -> DataFrame:
+    """Column ``fact``: positions in ``facts`` of those that some of the rows looked at break."""
+    names = [n for n in df.columns if any(n in x or n in (y or ()) for x, y in facts)]
+    hashed, number = _column_hashes(df, names)
+    known = [i for i, (x, y) in enumerate(facts) if all(number[n] >= 0 for n in x.union(y or ()))]
+    if not known:
+        return df.sparkSession.createDataFrame([], "fact int")
+
+    def together(columns: Iterable[str]) -> Column:
+        return F.xxhash64(*[F.coalesce(F.col(f"__ta_a{number[n]}"), F.lit(0)) for n in columns])
+
+    # All rows of the chosen values, and some rows anyhow, since a column of few values may have none chosen.
+    # Single columns keep their names: Spark's planning time doubles with each rename.
+    sides, xs, ys = [], {}, {}
+    for i in known:
+        x, y = facts[i]
+        if x not in xs:
+            xs[x] = _set_hash(sorted(x), number)
+            if len(x) != 1:
+                names_x = [f"__ta_x{half}{len(xs)}" for half in "ab"]
+                sides += [side.alias(name) for side, name in zip(xs[x], names_x)]
+                xs[x] = tuple(F.col(name) for name in names_x)
+        if y and y not in ys:
+            name_y = f"__ta_y{len(ys)}"
+            ys[y] = F.col(name_y) if len(y) > 1 else F.coalesce(F.col(f"__ta_a{number[min(y)]}"), F.lit(0))
+            if len(y) > 1:
+                sides.append(together(sorted(y)).alias(name_y))
+    rows = hashed.select("*", *sides, together(n for n in names if number[n] >= 0).alias("__ta_whole"))
+    entries = []
+    for i in known:
+        x, y = facts[i]
+        a, b = xs[x]
+        chosen = (F.pmod("__ta_whole", F.lit(VALUES_PER_LOOK)) == 0) | (F.pmod(a, F.lit(VALUES_PER_LOOK)) == 0)
+        value = ys[y] if y else F.lit(None).cast("long")
+        entries.append(F.struct(F.when(chosen, F.lit(i)).alias("fact"), a.alias("a"), b.alias("b"), value.alias("value")))
+    looked_at = rows.select(F.inline(F.array(*entries))).where("fact IS NOT NULL")
+    groups = looked_at.groupBy("fact", "a", "b").agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count(F.lit(1)).alias(_ROWS))
+    return groups.where(F.coalesce(F.col("low") != F.col("high"), F.col(_ROWS) > 1)).select("fact").distinct()
+
+
+def refuted_facts(tables: Sequence[tuple[DataFrame, Sequence[Fact]]]) -> list[set[Fact]]:
+    """For each table, those of its facts that a small part of its rows proves false, found in one job.
+
+    Two rows are proof enough, so these need no counts. The others may still be false: only counts
+    on all rows tell. Facts on columns that have no hash are never refuted here.
+    """
+    found: list[set[Fact]] = [set() for _ in tables]
+    parts = []
+    for t, (df, facts) in enumerate(tables):
+        for start in range(0, len(facts), FACTS_PER_PASS):
+            broken = _breaking(df, facts[start : start + FACTS_PER_PASS])
+            parts.append(broken.select(F.lit(t).alias("table"), (F.col("fact") + start).alias("fact")))
+    for row in reduce(DataFrame.unionByName, parts).collect() if parts else []:
+        found[row["table"]].add(tables[row["table"]][1][row["fact"]])
+    return found
+
+
 def _hashed_batch(
     hashed: DataFrame, sets: Sequence[tuple[str, ...]], indices: list[int], number: dict[str, int], by: Sequence[str] = ()
 ) -> DataFrame:
     """Counts of several sets from one aggregation of their hashes."""
     entries = []
     for i in indices:
-        halves = [[F.col(f"__ta_{half}{number[n]}") for n in sets[i]] for half in "ab"]
-        if len(sets[i]) == 1:
-            a, b = halves[0][0], halves[1][0]
-        else:
-            a, b = (F.xxhash64(F.lit(0), *[F.coalesce(h, F.lit(0)) for h in half]) for half in halves)
-            # NULL only if all columns of the set are, as with a single column.
-            a = F.when(F.coalesce(*halves[0]).isNotNull(), a) if sets[i] else a
+        a, b = _set_hash(sets[i], number)
         entries.append(F.struct(F.lit(i).alias(_SET), a.alias("__ta_a"), b.alias("__ta_b")))
     groups = [col(b) for b in by]
     rows = hashed.select(*groups, F.inline(F.array(*entries)))
@@ -135,15 +217,7 @@ def group_count_table(
     by = unique_names(by)
     require_columns(df, by)
     sets = canonical_sets(df, ([n for n in s if n not in by] for s in column_sets))
-    types = {f.name: f.dataType for f in df.schema.fields}
-    number = {n: i for i, n in enumerate(unique_names(n for s in sets for n in s))}
-    hashes = []
-    for n, i in number.items():
-        if parts := hash_parts(col(n), types[n]):
-            hashes += [F.when(col(n).isNotNull(), F.xxhash64(F.lit(j), *parts)).alias(f"__ta_{half}{i}") for j, half in enumerate("ab")]
-        else:
-            number[n] = -1
-    hashed = df.select(*[col(b) for b in by], *hashes)
+    hashed, number = _column_hashes(df, unique_names(n for s in sets for n in s), by)
     by_hash = [i for i, s in enumerate(sets) if all(number[n] >= 0 for n in s)]
     size = max(1, batch_size)
     parts = [_hashed_batch(hashed, sets, by_hash[start : start + size], number, by) for start in range(0, len(by_hash), size)]

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableaudit.functions.render import report_lines
-from tableaudit.operators.cardinality import group_count_table
-from tableaudit.operators.normal_forms import AuditCase, audit_cases, normal_form_report
+from tableaudit.operators.cardinality import group_count_table, refuted_facts
+from tableaudit.operators.normal_forms import AuditCase, audit_cases, case_facts, normal_form_report
 
 INT1 = "id int, a string"
 INT1B = "id int, a string, b string"
@@ -128,3 +128,21 @@ def test_maps_are_counted_by_value(spark):
     df = spark.createDataFrame([({"a": 1, "b": 2}, 1), ({"b": 2, "a": 1}, 1), ({"a": 1}, 1), (None, 2)], "m map<string,int>, n int")
     counts, sets = group_count_table(df, [["m"], ["n"], ["m", "n"]])
     assert {sets[r.set_index]: (r.n_groups, r.n_all_null) for r in counts.collect()} == {("m",): (3, 1), ("n",): (2, 0), ("m", "n"): (3, 0)}
+
+
+def test_only_what_no_few_rows_refute_is_counted(spark):
+    """A key that repeats is refuted by some of its rows; a single pair among many rows is found by counting."""
+    ids = spark.range(20_000)
+    repeated = ids.select((F.col("id") % 10_000).alias("key"), F.col("id").alias("a"), (F.col("id") % 7).alias("b"))
+    case = AuditCase(("key",), ("a", "b"))
+    key, whole = case_facts(case)[:2]
+    refuted, = refuted_facts([(repeated, case_facts(case))])
+    assert key in refuted and whole not in refuted
+    assert _code(audit_cases(repeated, [case]).collect()[0]) == "invalid YNNN"
+    for again in range(5):
+        once = repeated.where("key = a").unionByName(repeated.where(F.col("a") == 10_000 + again))
+        row = audit_cases(once, [case]).collect()[0]
+        assert (row.n_rows, _code(row)) == (10_001, "invalid YNNN")
+    twice = repeated.drop("a").unionByName(repeated.drop("a"))
+    row = audit_cases(twice, [AuditCase(("key",), ("b",))]).collect()[0]
+    assert (row.n_rows, _code(row)) == (40_000, "invalid NNNN")
